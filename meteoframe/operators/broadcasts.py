@@ -27,5 +27,29 @@ def bounded_chunks(df: DataFrame, key_cols: list[str], max_rows: int = MAX_BROAD
     return [df.where(bucket == i) for i in range(parts)]
 
 
+def packed(df: DataFrame, name: str) -> DataFrame:
+    """All rows of a small, size-checked frame as one array-of-structs row for a broadcast."""
+    return df.select(F.struct(*df.columns).alias("_row")).agg(F.collect_list("_row").alias(name))
+
+
+def paired_with_each(big: DataFrame, small: DataFrame, name: str) -> DataFrame:
+    """Every row of ``big`` next to every row of ``small`` (in the struct column ``name``).
+
+    ``small`` travels as a single broadcast row holding an array, and the pairs are produced by
+    ``explode`` inside the generated code of the scan stage, which avoids materialising joined
+    rows in a nested-loop join. Callers filter the pairs and aggregate them in the same stage.
+    """
+    return big.join(F.broadcast(packed(small, "_rows")), how="inner").select(*big.columns, F.explode("_rows").alias(name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its input has fewer splits than the default
+    parallelism (small inputs); large inputs already have enough splits and are left alone."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
