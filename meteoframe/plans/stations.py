@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.text import region_key, trimmed
 from meteoframe.operators.asof import latest_before
+from meteoframe.operators.joins import with_coordinates
 from meteoframe.operators.neighbours import nearest_neighbours
 from meteoframe.sources import storage, tables
 
@@ -149,6 +150,12 @@ def station_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes_as_of(tables.temperature(spark, data_dir), tables.station_changes(spark, data_dir))
 
 
+def readings_with_coordinates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Temperature readings with their station's coordinates (lenient: unlisted stations dropped)."""
+    readings = tables.temperature(spark, data_dir).select("station", "obs_date", "obs_time", "air_temp")
+    return with_coordinates(readings, tables.stations(spark, data_dir), strict=strict)
+
+
 def nearest_station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three nearest other stations of every station with coordinates."""
     return nearest_neighbours(tables.stations(spark, data_dir), k=3)
@@ -197,6 +204,11 @@ SELECT station, obs_date,
 FROM m WHERE rn = 1
 """
 
+READINGS_WITH_COORDINATES_SQL = """
+SELECT r.station, r.obs_date, r.obs_time, r.air_temp, s.latitude, s.longitude
+FROM temperature_readings r JOIN (SELECT DISTINCT station, latitude, longitude FROM weather_stations) s USING (station)
+"""
+
 NEAREST_STATION_NEIGHBOURS_SQL = """
 WITH s AS (SELECT DISTINCT station, latitude AS la, longitude AS lo FROM weather_stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 d AS (SELECT a.station, b.station AS neighbour,

@@ -14,6 +14,7 @@ NAMES = [
     "apply_station_changes",
     "station_attributes_as_of",
     "nearest_station_neighbours",
+    "readings_with_coordinates",
 ]
 
 
@@ -55,3 +56,9 @@ def test_neighbours_match_brute_force_on_a_wide_spread(spark):
     con.register("weather_stations", df.toPandas())
     want = sorted(tuple(r) for r in con.execute(st.NEAREST_STATION_NEIGHBOURS_SQL).fetchall())
     assert [r[:3] for r in got] == [r[:3] for r in want]
+
+
+def test_strict_coordinates_fail_on_unlisted_station(spark):
+    folder = data_dir("sf0.01")
+    with pytest.raises(Exception):
+        st.readings_with_coordinates(spark, folder, strict=True).collect()
