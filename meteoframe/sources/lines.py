@@ -9,7 +9,7 @@ reason it cannot be loaded (or none). Good and rejected lines come from the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import CLOCK_PATTERN, clock_seconds, parse_iso_date
@@ -29,10 +29,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
+def cleaned_line(line: Column) -> Column:
+    """The line without a leading byte-order mark and a trailing carriage return."""
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+
+
+def trimmed_fields(line: Column) -> Column:
+    """The cleaned line split on ``;`` with each field trimmed of spaces."""
+    return F.transform(F.split(cleaned_line(line), ";", -1), lambda x: F.trim(x))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``f1..f5`` (trimmed fields), ``n_fields`` and ``reason`` (null for a good line)."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    fields = F.transform(F.split(cleaned, ";", -1), lambda x: F.trim(x))
+    cleaned = cleaned_line(F.col("line"))
+    fields = trimmed_fields(F.col("line"))
     parsed = lines.withColumns({"_clean": cleaned, "_fields": fields}).withColumns(
         {f"f{i}": F.get(F.col("_fields"), i - 1) for i in range(1, 6)} | {"n_fields": F.size("_fields")}
     )
