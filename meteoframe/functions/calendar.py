@@ -43,15 +43,18 @@ def in_year_range(c: str | Column, first_year: int, last_year: int) -> Column:
 
 
 def clock_seconds(c: str | Column) -> Column:
-    """Seconds since midnight of an ``HH:mm:ss`` string; null when the text is not a valid time."""
+    """Seconds since midnight of an ``HH:mm:ss`` string; null when the text is not a valid time.
+
+    Validated without a regular expression (this runs once per reading): eight characters, two
+    colons in place, digits elsewhere, and hour, minute and second in range.
+    """
     text = col_of(c)
-    valid = text.rlike(CLOCK_PATTERN)
-    seconds = (
-        F.substring(text, 1, 2).cast("int") * 3600
-        + F.substring(text, 4, 2).cast("int") * 60
-        + F.substring(text, 7, 2).cast("int")
-    )
-    return F.when(valid, seconds)
+    hours = F.substring(text, 1, 2).try_cast("int")
+    minutes = F.substring(text, 4, 2).try_cast("int")
+    seconds = F.substring(text, 7, 2).try_cast("int")
+    shaped = (F.length(text) == 8) & (F.translate(text, "0123456789", "") == F.lit("::")) & (F.substring(text, 3, 1) == ":")
+    valid = shaped & (hours <= 23) & (minutes <= 59) & (seconds <= 59)
+    return F.when(valid, hours * 3600 + minutes * 60 + seconds)
 
 
 def parse_iso_date(c: str | Column) -> Column:
