@@ -130,7 +130,7 @@ def write_clean_and_quarantine(flagged: DataFrame, folder: str) -> None:
     """One pass writes both tables: ``folder/split=clean`` and ``folder/split=quarantine``."""
     columns = [c for c in flagged.columns if not c.startswith("is_")]
     split = F.when(quarantine_condition(), "quarantine").otherwise("clean")
-    flagged.select(*columns, split.alias("split")).write.mode("overwrite").partitionBy("split").parquet(folder)
+    flagged.select(*columns, split.alias("split")).write.mode("errorifexists").partitionBy("split").parquet(folder)
 
 
 def archive_by_month(readings: DataFrame, folder: str) -> None:
@@ -196,7 +196,7 @@ def curate_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame
     """Curated one-row-per-observation table written to a folder and read back."""
     curated = curate(tables.temperature(spark, data_dir))
     folder = storage.run_folder(spark, "curate_temperature_readings")
-    curated.write.mode("overwrite").parquet(folder)
+    curated.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 

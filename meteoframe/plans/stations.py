@@ -58,9 +58,14 @@ def normalized_regions(members: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def rebuild_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Drop the catalog table ``name`` if it exists, write ``df`` as it, and return its contents."""
+    """Drop the catalog table ``name`` if it exists, write ``df`` as it, and return its contents.
+
+    The table is external, stored in a new folder of this run under the shared root, so dropping
+    an earlier version removes only its catalog entry and never deletes files.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("errorifexists").format("parquet").saveAsTable(name)
+    folder = storage.run_folder(spark, f"table-{name}")
+    df.write.mode("errorifexists").format("parquet").option("path", folder).saveAsTable(name)
     return spark.table(name)
 
 

@@ -2,8 +2,9 @@
 
 Readings arrive as Parquet files in receipt order. Every pipeline keeps its progress in a
 checkpoint folder so a stopped query resumes from the last committed batch, and every sink is
-either Spark's exactly-once file sink or a ``foreachBatch`` writer that overwrites the folder of
-its own batch id, so a replayed batch replaces its earlier output instead of adding to it.
+either Spark's exactly-once file sink or a ``foreachBatch`` writer that writes each attempt of a
+batch to its own folder; readers keep one attempt per batch id, so a replayed batch is counted
+once and no earlier output is ever deleted.
 
 The tables use zone-free timestamps; watermarks need instants, so :func:`instant` maps the
 zone-free clock onto UTC instants, which keeps windows and delays independent of the session
@@ -14,6 +15,8 @@ Shifting by whole days changes neither delays nor hour-aligned windows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +59,27 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def write_batch_attempt(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one attempt of a micro-batch to ``folder/batch_id=N/attempt=<unique>``."""
+    batch.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All micro-batch outputs under ``folder``, one attempt per batch id.
+
+    A batch replayed after a restart recomputes the same rows, so any one committed attempt is
+    the batch; the smallest attempt id is taken. Uncommitted attempts are invisible to readers.
+    """
+    written = spark.read.parquet(folder)
+    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return written.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _batch_writer(folder: str):
-    """``foreachBatch`` function writing each micro-batch to ``folder/batch_id=N`` (idempotent)."""
+    """``foreachBatch`` function writing each micro-batch as a new attempt folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        write_batch_attempt(batch, folder, batch_id)
 
     return write
 
@@ -166,7 +185,7 @@ def start_hourly_arrivals(streams: dict[str, DataFrame], out_dir: str, available
 
 def final_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest emitted version of every (kind, window)."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    updates = read_batches(spark, f"{out_dir}/updates")
     latest = Window.partitionBy("kind", "window_ts").orderBy(F.desc("batch_id"))
     micros = F.unix_micros(F.col("window_ts")) - F.lit(CLOCK_SHIFT_MICROS)
     window_start = F.to_timestamp_ntz(F.lit(EPOCH_NTZ)) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros / 1e6).cast("decimal(18,6)"))
@@ -190,14 +209,14 @@ def start_curated_upsert(stream: DataFrame, out_dir: str, available_now: bool =
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        curate(batch).write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
+        write_batch_attempt(curate(batch), f"{out_dir}/deltas", batch_id)
 
     return _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/deltas", available_now)
 
 
 def curated_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The curated table: deltas merged by the same rule as the batch curation."""
-    deltas = spark.read.parquet(f"{out_dir}/deltas").drop("batch_id")
+    deltas = read_batches(spark, f"{out_dir}/deltas").drop("batch_id")
     return curate(deltas, prior=None).drop("n_versions")
 
 
