@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions.calendar import days_in_year, month_of, year_of
+from meteoframe.functions.calendar import clock_seconds, days_in_year, month_of, year_of
 from meteoframe.functions.numeric import DEFAULT_SCALE, exact_mean, scaled_units
 from meteoframe.functions.text import region_key
 from meteoframe.operators.aggregates import daily_stats, mean_from_units
@@ -279,6 +279,42 @@ def temperature_with_precipitation(temperature: DataFrame, precipitation: DataFr
     return t.join(p, ["station", "obs_date"], "full_outer").select("station", "obs_date", "mean_temp", "total_precip")
 
 
+def record_highs(readings: DataFrame) -> DataFrame:
+    """Days on which a station's daily maximum beat every earlier day of that station.
+
+    The running maximum runs over the station's daily table (bounded by the calendar), excluding
+    the current day; a station's first reported day sets the first record.
+    """
+    daily = readings.where(F.col("air_temp").isNotNull()).groupBy("station", "obs_date").agg(F.max("air_temp").alias("daily_max"))
+    earlier = Window.partitionBy("station").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = daily.withColumn("previous_record", F.max("daily_max").over(earlier))
+    return with_prev.where(F.col("previous_record").isNull() | (F.col("daily_max") > F.col("previous_record"))).select(
+        "station", "obs_date", "daily_max", "previous_record"
+    )
+
+
+def diurnal_cycle(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+    """Mean temperature per station and hour of day (0-23) over the whole record."""
+    hour = (clock_seconds("obs_time") / 3600).cast("int")
+    return (
+        readings.where(F.col("air_temp").isNotNull())
+        .withColumn("hour", hour)
+        .where(F.col("hour").isNotNull())
+        .groupBy("station", "hour")
+        .agg(exact_mean(F.col("air_temp"), scale).alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
+    )
+
+
+def record_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that set a new all-time daily maximum for their station."""
+    return record_highs(tables.temperature(spark, data_dir))
+
+
+def diurnal_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature by station and hour of day."""
+    return diurnal_cycle(tables.temperature(spark, data_dir))
+
+
 def station_daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature statistics per station."""
     return daily_summary(tables.temperature(spark, data_dir))
@@ -521,3 +557,16 @@ p AS (SELECT station, obs_date, CAST(sum(CAST(precip_mm AS DECIMAL(18,3))) AS DO
 SELECT coalesce(t.station, p.station) AS station, coalesce(t.obs_date, p.obs_date) AS obs_date, t.mean_temp, p.total_precip
 FROM t FULL OUTER JOIN p ON t.station = p.station AND t.obs_date = p.obs_date
 """
+
+RECORD_HIGH_DAYS_SQL = """
+WITH d AS (SELECT station, obs_date, max(air_temp) AS daily_max FROM temperature_readings WHERE air_temp IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, max(daily_max) OVER (PARTITION BY station ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record FROM d)
+SELECT station, obs_date, daily_max, previous_record FROM p WHERE previous_record IS NULL OR daily_max > previous_record
+"""
+
+DIURNAL_TEMPERATURE_CYCLE_SQL = f"""
+SELECT station, CAST(substr(obs_time, 1, 2) AS INT) AS hour, {_TEMP_MEAN} AS mean_value, count(*) AS n_readings
+FROM temperature_readings
+WHERE air_temp IS NOT NULL AND regexp_full_match(obs_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+GROUP BY 1, 2
+"""

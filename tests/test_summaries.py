@@ -27,6 +27,8 @@ NAMES = [
     "station_warming_trend",
     "quality_flag_summary",
     "temperature_precipitation_daily",
+    "record_high_days",
+    "diurnal_temperature_cycle",
 ]
 
 
