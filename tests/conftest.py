@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -58,33 +57,27 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v, digits: int = 8):
+    """A comparable form of a value: floats rounded to ``digits`` significant digits."""
     if isinstance(v, float):
         if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    return v
+            return (1, "nan")
+        return (1, float(f"{v:.{digits}g}"))
+    if v is None:
+        return (0, "")
+    return (2, str(v))
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 9, rel: float = 1e-9):
-    """Compare two multisets of rows; floats within ``rel`` relative tolerance."""
-    a = sorted((tuple(r) for r in spark_rows), key=lambda r: tuple((x is None, str(x)) for x in r))
-    b = sorted((tuple(r) for r in duck_rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9):
+    """Compare two multisets of rows column by column; floats within ``rel`` relative tolerance."""
+    a = sorted((tuple(r) for r in spark_rows), key=lambda r: tuple(_norm(x) for x in r))
+    b = sorted((tuple(r) for r in duck_rows), key=lambda r: tuple(_norm(x) for x in r))
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    if a == b:
-        return
-    # Fall back to a tolerant comparison keyed on the non-float columns.
-    def key(r):
-        return tuple(x for x in r if not isinstance(x, float))
-
-    ca, cb = Counter(key(r) for r in a), Counter(key(r) for r in b)
-    assert ca == cb, f"keys differ: {list((ca - cb).items())[:5]} vs {list((cb - ca).items())[:5]}"
-    ga, gb = {}, {}
-    for r in a:
-        ga.setdefault(key(r), []).append(sorted(x for x in r if isinstance(x, float)))
-    for r in b:
-        gb.setdefault(key(r), []).append(sorted(x for x in r if isinstance(x, float)))
-    for k in ga:
-        for fa, fb in zip(sorted(ga[k]), sorted(gb[k])):
-            for x, y in zip(fa, fb):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), f"{k}: {x} != {y}"
+    for ra, rb in zip(a, b):
+        assert len(ra) == len(rb), f"column counts differ: {ra} vs {rb}"
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) or isinstance(y, float):
+                assert x is not None and y is not None, f"null mismatch: {ra} vs {rb}"
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), f"{ra} != {rb}"
+            else:
+                assert x == y, f"{ra} != {rb}"
