@@ -21,7 +21,10 @@ def test_sum_is_exact_and_order_independent(spark):
 def test_band_edge_total_is_exact(spark):
     # 1000 readings of 0.1 mm total exactly 100.0, which a double sum misses.
     df = spark.createDataFrame([(0.1,)] * 1000, "v double")
-    assert sum([0.1] * 1000) != 100.0
+    running = 0.0
+    for _ in range(1000):
+        running += 0.1
+    assert running != 100.0
     assert df.agg(exact_sum(F.col("v")).alias("s")).first().s == 100.0
 
 
