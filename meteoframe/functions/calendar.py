@@ -73,3 +73,22 @@ def observation_instant(date_col: str | Column, seconds_col: str | Column) -> Co
 def days_in_year(year_col: str | Column) -> Column:
     y = col_of(year_col)
     return F.datediff(F.make_date(y + 1, F.lit(1), F.lit(1)), F.make_date(y, F.lit(1), F.lit(1)))
+
+
+def ntz_epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp, read off its wall clock.
+
+    Built from the date and clock fields, so the session time zone and its daylight-saving rules
+    never enter the arithmetic.
+    """
+    ts = col_of(c)
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    fraction = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + fraction
+
+
+def date_seconds_micros(date_col: str | Column, seconds_col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a date plus seconds of the day."""
+    day = F.unix_date(col_of(date_col)).cast("long")
+    return day * F.lit(86_400_000_000) + col_of(seconds_col).cast("long") * F.lit(1_000_000)

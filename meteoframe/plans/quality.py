@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.functions.calendar import clock_seconds, month_of, year_of
+from meteoframe.functions.calendar import clock_seconds, date_seconds_micros, month_of, ntz_epoch_micros, year_of
 from meteoframe.sources import lines as raw_lines
 from meteoframe.sources import storage, tables
 
@@ -65,18 +65,10 @@ def conflicts(readings: DataFrame) -> DataFrame:
     )
 
 
-def observation_ntz(date_col: str = "obs_date", seconds_col: Column | None = None) -> Column:
-    """Observation instant (date plus seconds of day) as a zone-free timestamp."""
-    secs = clock_seconds("obs_time") if seconds_col is None else seconds_col
-    return F.make_timestamp_ntz(
-        F.year(date_col), F.month(date_col), F.dayofmonth(date_col), (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"), (secs % 60).cast("decimal(8,6)")
-    )
-
-
 def late_arrivals(readings: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Per station and year: rows, rows received more than ``late_after_hours`` after observation,
-    and the largest delay in hours."""
-    delay_us = F.timestamp_diff("MICROSECOND", observation_ntz(), F.col("received_at"))
+    and the largest delay in hours (observation and receipt read on the same zone-free clock)."""
+    delay_us = ntz_epoch_micros("received_at") - date_seconds_micros("obs_date", clock_seconds("obs_time"))
     hours = delay_us / F.lit(3.6e9)
     return (
         readings.where(F.col("obs_time").isNotNull())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoframe.functions.calendar import ntz_epoch_micros
 from meteoframe.plans.quality import curate
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -34,8 +35,7 @@ WATERMARK_DELAY = "2 days"
 
 def instant(ntz: Column) -> Column:
     """Event-clock instant of a zone-free timestamp (its UTC reading, shifted by whole days)."""
-    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH_NTZ)), ntz)
-    return F.timestamp_micros(micros + F.lit(CLOCK_SHIFT_MICROS))
+    return F.timestamp_micros(ntz_epoch_micros(ntz) + F.lit(CLOCK_SHIFT_MICROS))
 
 
 def date_instant(date_col: Column) -> Column:

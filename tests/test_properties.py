@@ -74,3 +74,27 @@ def test_gaps_match_their_definition(spark, target, obs, t_sec, o_sec):
     assert row.days == min(m, 365 - m)
     assert row.secs == min(d, 86400 - d)
     assert row.secs_compat == d % 43200
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["late_arrival_report", "station_attributes_as_of", "ingest_temperature_lines", "yearly_max_text_roundtrip", "station_data_coverage"],
+)
+def test_session_time_zone_changes_nothing(spark, job):
+    from meteoframe.plans import quality, stations
+
+    fn = {
+        "late_arrival_report": quality.late_arrival_report,
+        "station_attributes_as_of": stations.station_attributes_as_of,
+        "ingest_temperature_lines": quality.ingest_temperature_lines,
+        "yearly_max_text_roundtrip": climate.yearly_max_text_roundtrip,
+        "station_data_coverage": summaries.station_data_coverage,
+    }[job]
+    folder = data_dir("odd")
+    utc = sorted(map(tuple, fn(spark, folder).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        local = sorted(map(tuple, fn(spark, folder).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local
