@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import month_of, year_of
@@ -40,13 +40,14 @@ def top_reporting_stations(temperature: DataFrame, precipitation: DataFrame, k:
     """Up to ``k`` stations with the most rows in both tables, each holding at least ``min_share``.
 
     Rows are counted per station with a map-side partial aggregate (one counter per station in
-    memory); the share needs the overall total, computed over the small per-station table.
+    memory); the share divides by the overall total, a single broadcast row.
     """
     both = temperature.select("station").unionByName(precipitation.select("station"))
     counts = both.groupBy("station").agg(F.count(F.lit(1)).alias("n_rows_approx"))
-    total = F.sum("n_rows_approx").over(Window.partitionBy(F.lit(1)))
+    total = counts.agg(F.sum("n_rows_approx").alias("_total"))
     return (
-        counts.withColumn("_share", F.col("n_rows_approx") / total)
+        counts.join(F.broadcast(total), how="inner")
+        .withColumn("_share", F.col("n_rows_approx") / F.col("_total"))
         .where(F.col("_share") >= min_share)
         .orderBy(F.desc("n_rows_approx"), "station")
         .limit(k)
