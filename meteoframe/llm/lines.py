@@ -113,28 +113,29 @@ def near_copies(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = M
     ``lines`` is the result of ``corpus_lines``. Of two lines the one with the smaller first ``doc_id`` is the earlier;
     within one document, the one with the smaller hash. Lines are told apart by a 64-bit hash.
     """
-    distinct = (
-        lines.where(F.char_length("line") >= min_chars)
-        .groupBy("hash")
-        .agg(F.min("doc_id").alias("first_doc"), F.first("line").alias("line"))
-    )
+    long_lines = lines.where(F.char_length("line") >= min_chars)
+    # Used three times with the same columns, so that Spark shuffles the texts once.
+    distinct = long_lines.groupBy("hash").agg(F.first("line").alias("line"))
     length = F.char_length("line")
     index = distinct.select("hash", F.explode(F.array(*index_keys(F.col("line"), length, max_edits))).alias("key"))
     probe = distinct.select(F.col("hash").alias("other"), F.explode(F.array(*probe_keys(F.col("line"), length, max_edits))).alias("key"))
     pairs = index.join(probe, "key").where("hash != other").select("hash", "other").distinct()
 
-    side = lambda name, key: distinct.select(
-        F.col("hash").alias(key), F.struct("first_doc", F.col("hash")).alias(f"{name}_order"), F.split("line", "").alias(name)
-    )
+    text = lambda name, side: distinct.select(F.col("hash").alias(name), F.col("line").alias(side))
     # ``hash`` is the shorter or equally long line.
-    both = pairs.join(side("shorter", "hash"), "hash").join(side("longer", "other"), "other")
-    matched = both.select(
-        "shorter_order", "longer_order",
+    both = pairs.join(text("hash", "shorter"), "hash").join(text("other", "longer"), "other")
+    matched = both.select("hash", "other", F.split("shorter", "").alias("shorter"), F.split("longer", "").alias("longer")).select(
+        "hash", "other",
         (F.size("longer") - F.size("shorter")).alias("difference"),
         band_matches(F.col("longer"), F.col("shorter"), max_edits).alias("matches"),
     )
-    near = matched.where(edit_distance(F.col("matches"), F.col("difference"), max_edits) <= max_edits)
-    return near.select(F.greatest("shorter_order", "longer_order")["hash"].alias("hash")).distinct()
+    # Exploded, as Spark would otherwise move the condition into the join and build its arrays for each character.
+    edits = F.explode(F.array(edit_distance(F.col("matches"), F.col("difference"), max_edits))).alias("edits")
+    near = matched.select("hash", "other", edits).where(F.col("edits") <= max_edits)
+    first = long_lines.groupBy("hash").agg(F.min("doc_id").alias("first_doc"))
+    order = lambda name, place: first.select(F.col("hash").alias(name), F.struct("first_doc", "hash").alias(place))
+    ordered = near.join(order("hash", "x"), "hash").join(order("other", "y"), "other")
+    return ordered.select(F.greatest("x", "y")["hash"].alias("hash")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoframe.sources.storage import run_folder
@@ -12,11 +15,27 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Has Spark delete a query's shuffle files as soon as it ends, not when its garbage is collected."""
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def stored(table: DataFrame, job_name: str) -> DataFrame:
     """``table``, written once to a new shared folder and read from there.
 
-    Cuts the lineage, so that a lost executor costs a read and no recomputation.
+    Cuts the lineage, so that a lost executor costs a read and no recomputation, and frees the disk that its
+    shuffles took.
     """
     folder = run_folder(table.sparkSession, job_name)
-    table.write.parquet(folder)
+    with _shuffles_released(table.sparkSession):
+        table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
