@@ -19,10 +19,20 @@ MAX_EDITS = 2
 MIN_CHARS = 40
 
 
+#: Letters whose numbers in two lines are compared before the lines themselves.
+LETTERS = "etaoinsrhldu"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def has_text(line: Column) -> Column:
+    """Whether a line has anything but ASCII white space."""
+    return F.btrim(line, F.lit(WHITE_SPACE)) != ""
+
+
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` and ``hash`` of each line with anything but white space."""
     lines = docs.where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.col("line").rlike("\\S")).withColumn("hash", F.xxhash64("line"))
+    return lines.where(has_text(F.col("line"))).withColumn("hash", F.xxhash64("line"))
 
 
 def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
@@ -42,20 +52,18 @@ def index_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
     return keys
 
 
-def probe_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
-    """The keys under which a line finds all lines near it that are as long or shorter.
+def probe_keys(line: Column, length: Column, max_edits: int, shorter: int) -> list[Column]:
+    """The keys under which a line finds all lines near it that are ``shorter`` by so many characters.
 
     Before segment i (from 0) lie at most i edits if the earlier segments are all changed, and after it at most as
     many as there are segments left; both limit how far its text can have moved.
     """
-    keys = []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for number in range(max_edits + 1):
-            start, size = _segment(other, number, max_edits + 1)
-            left = max_edits - number
-            for shift in range(max(-number, shorter - left), min(number, shorter + left) + 1):
-                keys.append(F.xxhash64(other, F.lit(number), F.substr(line, start + shift, size)))
+    keys, other = [], length - shorter
+    for number in range(max_edits + 1):
+        start, size = _segment(other, number, max_edits + 1)
+        left = max_edits - number
+        for shift in range(max(-number, shorter - left), min(number, shorter + left) + 1):
+            keys.append(F.xxhash64(other, F.lit(number), F.substr(line, start + shift, size)))
     return keys
 
 
@@ -107,23 +115,52 @@ def edit_distance(matches: Column, difference: Column, max_edits: int) -> Column
     return F.aggregate(matches, start, column, lambda s: s["distance"])
 
 
-def near_copies(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, modulo four, in two bits each.
+
+    The bits are Gray codes: neighbouring counts differ in one. So an edit, which takes one letter and puts in another at
+    most, changes two bits at most.
+    """
+    packed = F.lit(0)
+    for place, letter in enumerate(LETTERS):
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))).bitwiseAND(F.lit(3))
+        packed += F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)), 2 * place)
+    return packed
+
+
+def first_places(lines: DataFrame) -> DataFrame:
+    """``hash``, ``first_doc`` (the smallest ``doc_id`` with the line) and ``n`` (its number of places) of each line."""
+    return lines.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+
+
+def near_copies(lines: DataFrame, first: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``hash`` of each line that is within ``max_edits`` edits of another line that the corpus has earlier.
 
-    ``lines`` is the result of ``corpus_lines``. Of two lines the one with the smaller first ``doc_id`` is the earlier;
-    within one document, the one with the smaller hash. Lines are told apart by a 64-bit hash.
+    ``lines`` is the result of ``corpus_lines``, ``first`` that of ``first_places``. Of two lines the one with the smaller
+    first ``doc_id`` is the earlier; within one document, the one with the smaller hash. Lines are told apart by a 64-bit hash.
     """
-    long_lines = lines.where(F.char_length("line") >= min_chars)
+    long_lines = lines.where(F.char_length("line") >= min_chars).withColumn("letters", letter_counts(F.col("line")))
     # Used three times with the same columns, so that Spark shuffles the texts once.
-    distinct = long_lines.groupBy("hash").agg(F.first("line").alias("line"))
+    distinct = long_lines.groupBy("hash", "letters").agg(F.first("line").alias("line"))
     length = F.char_length("line")
-    index = distinct.select("hash", F.explode(F.array(*index_keys(F.col("line"), length, max_edits))).alias("key"))
-    probe = distinct.select(F.col("hash").alias("other"), F.explode(F.array(*probe_keys(F.col("line"), length, max_edits))).alias("key"))
-    pairs = index.join(probe, "key").where("hash != other").select("hash", "other").distinct()
+    index = distinct.select("hash", "letters", F.explode(F.array(*index_keys(F.col("line"), length, max_edits))).alias("key"))
+    probes = [probe_keys(F.col("line"), length, max_edits, shorter) for shorter in range(max_edits + 1)]
+    names = [F.col("hash").alias("other"), F.col("letters").alias("other_letters")]
+    # Lines of equal length would find each other twice; a bit above the letters' tells which probes are for these.
+    equal_length = 1 << 2 * len(LETTERS)
+    probe = distinct.select(*names, F.posexplode(F.array(*[key for keys in probes for key in keys])).alias("at", "key")).select(
+        "other", (F.col("other_letters") + F.when(F.col("at") < len(probes[0]), equal_length).otherwise(0)).alias("marked"), "key"
+    )
+    once = (F.col("marked") < equal_length) & (F.col("hash") != F.col("other")) | (F.col("hash") < F.col("other"))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("marked")).bitwiseAND(F.lit(equal_length - 1))) <= 2 * max_edits
+    pairs = index.join(probe, (index["key"] == probe["key"]) & once & alike).select(
+        "hash", "letters", "other", F.col("marked").bitwiseAND(F.lit(equal_length - 1)).alias("other_letters")
+    ).distinct()
 
-    text = lambda name, side: distinct.select(F.col("hash").alias(name), F.col("line").alias(side))
     # ``hash`` is the shorter or equally long line.
-    both = pairs.join(text("hash", "shorter"), "hash").join(text("other", "longer"), "other")
+    both = pairs.join(distinct.withColumnRenamed("line", "shorter"), ["hash", "letters"]).join(
+        distinct.select(*names, F.col("line").alias("longer")), ["other", "other_letters"]
+    )
     matched = both.select("hash", "other", F.split("shorter", "").alias("shorter"), F.split("longer", "").alias("longer")).select(
         "hash", "other",
         (F.size("longer") - F.size("shorter")).alias("difference"),
@@ -132,7 +169,6 @@ def near_copies(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = M
     # Exploded, as Spark would otherwise move the condition into the join and build its arrays for each character.
     edits = F.explode(F.array(edit_distance(F.col("matches"), F.col("difference"), max_edits))).alias("edits")
     near = matched.select("hash", "other", edits).where(F.col("edits") <= max_edits)
-    first = long_lines.groupBy("hash").agg(F.min("doc_id").alias("first_doc"))
     order = lambda name, place: first.select(F.col("hash").alias(name), F.struct("first_doc", "hash").alias(place))
     ordered = near.join(order("hash", "x"), "hash").join(order("other", "y"), "other")
     return ordered.select(F.greatest("x", "y")["hash"].alias("hash")).distinct()
@@ -146,11 +182,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     unchanged; rows with the same ``doc_id`` are treated alike.
     """
     lines = corpus_lines(docs)
-    near = stored(near_copies(lines, max_edits, min_chars), "near-lines").withColumn("near", F.lit(True))
-    firsts = lines.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).join(near, "hash", "left")
+    first = stored(first_places(lines), "first-lines")
+    near = stored(near_copies(lines, first, max_edits, min_chars), "near-lines").withColumn("near", F.lit(True))
     gone = (
         lines.select("doc_id", "hash")
-        .join(firsts.where("n > 1 or near"), "hash")
+        .join(first.join(near, "hash", "left").where("n > 1 or near"), "hash")
         .where("near or doc_id != first_doc")
         .groupBy("doc_id")
         .agg(F.collect_set("hash").alias("gone"))
@@ -168,7 +204,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         F.sort_array(
             F.concat(
                 F.transform("gone", lambda h: entry(h, F.lit(-1))),
-                F.transform("lines", lambda line, at: entry(F.when(line.rlike("\\S"), F.xxhash64(line)), at)),
+                F.transform("lines", lambda line, at: entry(F.when(has_text(line), F.xxhash64(line)), at)),
             )
         ),
     )
