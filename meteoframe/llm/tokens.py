@@ -15,7 +15,9 @@ from functools import lru_cache
 import numpy as np
 
 #: The word cache of a worker starts anew beyond so many words (about 200 MB).
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+#: Texts whose words are held at once.
+TEXTS_AT_ONCE = 256
 LONGEST_CACHED_WORD = 64
 END_OF_TEXT = "<|endoftext|>"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -49,6 +51,12 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens at its ends; null is encoded as the empty text."""
+        texts, found = list(texts), []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            found += self._encode_block(texts[at : at + TEXTS_AT_ONCE])
+        return found
+
+    def _encode_block(self, texts: list[str | None]) -> list[bytes]:
         split = [self._words(text or "") for text in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids, self._runs = {}, {}
