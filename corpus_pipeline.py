@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm import contamination, lines, packing, quality, simhash
-from meteoframe.llm.tables import corpus_table, stored
+from meteoframe.llm.tables import corpus_table, stored, where_computed
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,7 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes out lines that an earlier document has; documents of which nothing is left go."""
-    left = lines.drop_repeated_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike("\\S"))
+    something_left = (F.col("dropped_lines") == 0) | (F.btrim("text", F.lit(lines.WHITE_SPACE)) != "")
+    left = where_computed(lines.drop_repeated_lines(docs), something_left)
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.tables import corpus_table, stored
+from meteoframe.llm.tables import corpus_table, stored, where_computed
 
 MAX_EDITS = 2
 #: Shorter lines are compared for equality only: two edits would make another line of them.
@@ -166,9 +166,8 @@ def near_copies(lines: DataFrame, first: DataFrame, max_edits: int = MAX_EDITS,
         (F.size("longer") - F.size("shorter")).alias("difference"),
         band_matches(F.col("longer"), F.col("shorter"), max_edits).alias("matches"),
     )
-    # Exploded, as Spark would otherwise move the condition into the join and build its arrays for each character.
-    edits = F.explode(F.array(edit_distance(F.col("matches"), F.col("difference"), max_edits))).alias("edits")
-    near = matched.select("hash", "other", edits).where(F.col("edits") <= max_edits)
+    edits = edit_distance(F.col("matches"), F.col("difference"), max_edits)
+    near = where_computed(matched, edits <= max_edits).select("hash", "other")
     order = lambda name, place: first.select(F.col("hash").alias(name), F.struct("first_doc", "hash").alias(place))
     ordered = near.join(order("hash", "x"), "hash").join(order("other", "y"), "other")
     return ordered.select(F.greatest("x", "y")["hash"].alias("hash")).distinct()

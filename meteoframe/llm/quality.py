@@ -13,7 +13,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.tables import corpus_table
+from meteoframe.llm.tables import corpus_table, where_computed
 
 BLANKS = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -155,4 +155,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, unchanged."""
-    return judge(docs).where("kept").select("doc.*")
+    return where_computed(judge(docs), F.col("kept")).select("doc.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteoframe.sources.storage import run_folder
 
@@ -39,3 +40,12 @@ def stored(table: DataFrame, job_name: str) -> DataFrame:
     with _shuffles_released(table.sparkSession):
         table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def where_computed(table: DataFrame, condition: Column) -> DataFrame:
+    """The rows for which a condition on computed array columns holds.
+
+    A plain filter would be moved below the steps that compute the columns, and repeat them for each element where a
+    later step looks into an array. Spark doesn't move it below an explode.
+    """
+    return table.select("*", F.explode(F.array(condition)).alias("_stays")).where("_stays").drop("_stays")
