@@ -28,6 +28,8 @@ END_ID = 0
 #: Steps of the search for a filling, and of the search over fillings once a first solution is known.
 FILLING_STEPS = 300
 SEARCH_STEPS = 2000
+#: Pieces of one length that are ranked together, on average.
+SLOT_ROWS = 1000
 #: Ways to fill a bin that are tried at most.
 BRANCHES = 4
 
@@ -185,7 +187,7 @@ def pack(table: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     starts = {length: group.reset_index(drop=True) for length, group in layout.groupby("length")}
 
     # Ranks among pieces of one length, counted in slots so that a very common length is spread out.
-    slots = max(1, int(counts.max() ** 0.5) // 8)
+    slots = 1 + int(counts.max()) // SLOT_ROWS
     slotted = table.withColumn("slot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slots)))
     before = Window.partitionBy("length").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     sizes = slotted.groupBy("length", "slot").count().select(

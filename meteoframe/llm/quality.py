@@ -13,7 +13,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.tables import corpus_table, where_computed
+from meteoframe.llm.tables import corpus_table, stored, where_computed
 
 BLANKS = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -127,14 +127,13 @@ def posterior(votes: tuple[int, ...], share: float, accuracies: list[float]) ->
     return 1 / (1 + exp(-log(share / (1 - share)) - sum(v * log(a / (1 - a)) for v, a in zip(votes, accuracies))))
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``doc``, the measures, ``base_failed``, ``quality`` (probability of being good) and ``kept``.
+def judge(measured: DataFrame) -> DataFrame:
+    """The result of ``measure`` with ``base_failed``, ``quality`` (probability of being good) and ``kept``.
 
     The votes of all documents are counted by combination, of which there are at most three to the power of
     the number of rules; only these counts reach the driver. An empty table gives an empty result.
     """
     votes = rules()
-    measured = measure(docs, text)
     counts = measured.select([v.alias(name) for name, v in votes.items()]).groupBy(*votes).count()
     share, accuracies = estimate_accuracies([(tuple(row[:-1]), row[-1]) for row in sorted(counts.collect())])
     odds = F.lit(log(share / (1 - share)))
@@ -149,10 +148,10 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    judged = judge(corpus_table(spark, data_dir, "documents"))
-    return judged.select("doc.doc_id", *MEASURES[:5], "base_failed", "quality", "kept")
+    measured = measure(corpus_table(spark, data_dir, "documents")).select("doc.doc_id", *MEASURES)
+    return judge(stored(measured, "quality-measures")).select("doc_id", *MEASURES[:5], "base_failed", "quality", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, unchanged."""
-    return where_computed(judge(docs), F.col("kept")).select("doc.*")
+    """The documents that pass, unchanged. They are measured twice, which is cheaper than storing their texts."""
+    return where_computed(judge(measure(docs)), F.col("kept")).select("doc.*")

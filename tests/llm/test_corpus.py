@@ -71,7 +71,7 @@ def test_quality_measures_equal_plain_counts(docs, texts, none):
 
     found = {row["doc"]["doc_id"]: tuple(row[1:6]) for row in quality.measure(docs).collect()}
     assert found == {row[0]: plain(row[1]) for row in texts}
-    assert quality.judge(none).count() == 0
+    assert quality.judge(quality.measure(none)).count() == 0
 
 
 def test_votes_are_weighed_by_estimated_accuracy(spark):
