@@ -1,12 +1,9 @@
-"""Exact totals and means of fixed-point measurements.
-
-Station measurements are recorded at a fixed resolution (tenths of a degree or of a millimetre).
-Summing them as binary doubles makes totals depend on summation order, which differs between runs
-and partitionings, and a total that should be exactly 100.0 can land on either side of a band
-edge. Scaling each value to an integer number of ``10**-scale`` units and summing 64-bit integers
-is exact, order independent and as fast as a double sum inside generated code. The default scale
-of 3 keeps one-millidegree resolution and leaves room for about 10**12 summed readings of
-magnitude 1000 before 64-bit overflow (which raises under ANSI mode rather than wrapping).
+"""Exact totals and means of measurements.
+
+Summing measurements as binary doubles makes totals depend on summation order, which differs between runs and
+partitionings, and a total that should be exactly 100.0 can land on either side of a band edge. So they are
+summed as decimals with twelve places, in units of ``10**-scale``. That neither rounds a measurement nor
+depends on order.
 """
 
 from __future__ import annotations
@@ -14,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SCALE = 3
+DEFAULT_SCALE = 0
 
 
 def scaled_units(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """The measurement as a whole number of ``10**-scale`` units (null stays null)."""
-    return F.round(c * F.lit(10**scale)).cast("long")
+    """The unrounded measurement in units of ``10**-scale``, as a wide decimal (null stays null)."""
+    return c.cast("decimal(28,12)") * F.lit(10**scale)
 
 
 def exact_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Aggregate: exact sum of a fixed-point measurement, returned as a double."""
+    """Aggregate: exact sum of a measurement, returned as a double."""
     return F.sum(scaled_units(c, scale)) / F.lit(float(10**scale))
 
 
@@ -32,10 +29,5 @@ def exact_mean(c: Column, scale: int = DEFAULT_SCALE) -> Column:
     return F.sum(scaled_units(c, scale)) / (F.count(c) * F.lit(float(10**scale)))
 
 
-def units_sum(c: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """Aggregate: the exact sum kept in integer units, for two-level aggregations."""
-    return F.sum(scaled_units(c, scale))
-
-
 def units_to_value(c: Column, scale: int = DEFAULT_SCALE) -> Column:
     return c / F.lit(float(10**scale))

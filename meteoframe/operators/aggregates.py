@@ -1,6 +1,6 @@
 """Two-level aggregates over readings: per-period totals and statistics built on them.
 
-Totals are kept in exact integer units (see ``functions.numeric``) so that second-level
+Totals are kept in exact units (see ``functions.numeric``) so that second-level
 aggregates (the largest daily total, the mean of monthly totals) and band or threshold tests on
 them do not depend on summation order. A daily or monthly table per station is bounded by the
 calendar, not by the number of readings, which is what makes station-wide windows over it safe.
@@ -63,10 +63,3 @@ def max_daily_total(readings: DataFrame, value_col: str = "precip_mm", scale: in
         units_to_value(F.col("best.u"), scale).alias("max_daily_mm"),
         F.date_from_unix_date(-F.col("best.neg_day")).alias("max_day"),
     )
-
-
-def weighted_mean(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
-    """``sum(weight * value) / sum(weight)`` per key; null when the weight total is zero."""
-    return df.groupBy(*keys).agg(
-        F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight)).alias("prediction")
-    )

@@ -136,7 +136,7 @@ WHERE obs_date >= DATE '1950-01-01' AND obs_date < DATE '2015-01-01' AND air_tem
 
 STATION_MONTHLY_MEAN_TEMPERATURE_SQL = """
 SELECT CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month, station,
-       CAST(sum(CAST(air_temp AS DECIMAL(18,3))) AS DOUBLE) / count(air_temp) AS mean_value
+       CAST(sum(CAST(air_temp AS DECIMAL(28,12))) AS DOUBLE) / count(air_temp) AS mean_value
 FROM temperature_readings
 WHERE obs_date >= DATE '1960-01-01' AND obs_date < DATE '2015-01-01' AND air_temp IS NOT NULL
 GROUP BY 1, 2, 3

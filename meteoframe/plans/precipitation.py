@@ -141,19 +141,19 @@ def extreme_days(readings: DataFrame, stations: DataFrame, threshold: float = 50
 
 
 DAILY_PRECIPITATION_TOTALS_SQL = """
-SELECT station, obs_date, CAST(sum(CAST(precip_mm AS DECIMAL(18,3))) AS DOUBLE) AS total_mm, count(precip_mm) AS n_readings
+SELECT station, obs_date, CAST(sum(CAST(precip_mm AS DECIMAL(28,12))) AS DOUBLE) AS total_mm, count(precip_mm) AS n_readings
 FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2
 """
 
 MONTHLY_PRECIPITATION_TOTALS_SQL = """
 SELECT station, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
-       CAST(sum(CAST(precip_mm AS DECIMAL(18,3))) AS DOUBLE) AS total_mm, count(precip_mm) AS n_readings
+       CAST(sum(CAST(precip_mm AS DECIMAL(28,12))) AS DOUBLE) AS total_mm, count(precip_mm) AS n_readings
 FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2, 3
 """
 
 MAX_DAILY_PRECIPITATION_SQL = """
 WITH d AS (
-  SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(18,3))) AS t
+  SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(28,12))) AS t
   FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2)
 SELECT station, CAST(max(t) AS DOUBLE) AS max_daily_mm, min(obs_date) FILTER (WHERE t = mx) AS max_day
 FROM (SELECT *, max(t) OVER (PARTITION BY station) AS mx FROM d) GROUP BY station
@@ -172,7 +172,7 @@ FROM precipitation_readings p JOIN region_members m
 
 REGIONAL_MONTHLY_PRECIPITATION_SQL = """
 WITH m AS (
-  SELECT station, year(obs_date) AS y, month(obs_date) AS mo, sum(CAST(precip_mm AS DECIMAL(18,3))) AS t
+  SELECT station, year(obs_date) AS y, month(obs_date) AS mo, sum(CAST(precip_mm AS DECIMAL(28,12))) AS t
   FROM precipitation_readings
   WHERE precip_mm IS NOT NULL AND obs_date >= DATE '1993-01-01' AND obs_date < DATE '2017-01-01'
     AND station IN (SELECT station FROM region_members WHERE lower(trim(region)) = 'östra dalbygden')
@@ -184,7 +184,7 @@ FROM m GROUP BY 1, 2
 ALL_REGIONS_MONTHLY_PRECIPITATION_SQL = """
 WITH r AS (SELECT DISTINCT lower(trim(region)) AS region_key, station FROM region_members),
 m AS (
-  SELECT station, year(obs_date) AS y, month(obs_date) AS mo, sum(CAST(precip_mm AS DECIMAL(18,3))) AS t
+  SELECT station, year(obs_date) AS y, month(obs_date) AS mo, sum(CAST(precip_mm AS DECIMAL(28,12))) AS t
   FROM precipitation_readings
   WHERE precip_mm IS NOT NULL AND obs_date >= DATE '1993-01-01' AND obs_date < DATE '2017-01-01'
   GROUP BY 1, 2, 3)
@@ -195,7 +195,7 @@ FROM m JOIN r USING (station) GROUP BY 1, 2, 3
 
 STATION_HEAT_RAIN_SCREEN_SQL = """
 WITH t AS (SELECT station, max(air_temp) AS max_temp FROM temperature_readings GROUP BY 1),
-d AS (SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(18,3))) AS s
+d AS (SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(28,12))) AS s
       FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2),
 p AS (SELECT station, max(s) AS mp FROM d GROUP BY 1)
 SELECT t.station, t.max_temp, CAST(p.mp AS DOUBLE) AS max_daily_precip
@@ -205,7 +205,7 @@ WHERE t.max_temp BETWEEN 25.0 AND 30.0 AND p.mp BETWEEN 100.0 AND 200.0
 
 LONGEST_DRY_SPELL_SQL = """
 WITH d AS (SELECT station, obs_date FROM precipitation_readings WHERE precip_mm IS NOT NULL
-           GROUP BY 1, 2 HAVING sum(CAST(precip_mm AS DECIMAL(18,3))) <= 0),
+           GROUP BY 1, 2 HAVING sum(CAST(precip_mm AS DECIMAL(28,12))) <= 0),
 g AS (SELECT station, obs_date,
              obs_date - CAST(row_number() OVER (PARTITION BY station ORDER BY obs_date) AS INT) AS anchor FROM d),
 r AS (SELECT station, min(obs_date) AS s, count(*) AS n FROM g GROUP BY station, anchor),
@@ -216,7 +216,7 @@ SELECT station, CAST(year(s) AS INT) AS year, CAST(n AS INT) AS max_dry_days, s
 MONTHLY_PRECIPITATION_RUNNING_TOTAL_SQL = """
 WITH m AS (
   SELECT station, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
-         sum(CAST(precip_mm AS DECIMAL(18,3))) AS t
+         sum(CAST(precip_mm AS DECIMAL(28,12))) AS t
   FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2, 3)
 SELECT station, year, month, CAST(t AS DOUBLE) AS month_total,
        CAST(sum(t) OVER (PARTITION BY station, year ORDER BY month) AS DOUBLE) AS ytd_total
@@ -224,7 +224,7 @@ FROM m
 """
 
 EXTREME_PRECIPITATION_DAYS_SQL = """
-WITH d AS (SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(18,3))) AS t
+WITH d AS (SELECT station, obs_date, sum(CAST(precip_mm AS DECIMAL(28,12))) AS t
            FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY station ORDER BY t DESC) AS INT) AS station_rank FROM d),
 s AS (SELECT DISTINCT station, trim(station_name) AS station_name FROM weather_stations)

@@ -411,7 +411,7 @@ def temperature_precipitation_daily(spark: SparkSession, data_dir: str) -> DataF
 
 
 # Reference SQL over the raw tables, one statement per job (DuckDB dialect).
-_TEMP_MEAN = "CAST(sum(CAST(air_temp AS DECIMAL(18,3))) AS DOUBLE) / count(air_temp)"
+_TEMP_MEAN = "CAST(sum(CAST(air_temp AS DECIMAL(28,12))) AS DOUBLE) / count(air_temp)"
 
 STATION_DAILY_TEMPERATURE_SUMMARY_SQL = f"""
 SELECT station, obs_date, min(air_temp) AS min_value, max(air_temp) AS max_value, {_TEMP_MEAN} AS mean_value,
@@ -507,7 +507,7 @@ REGIONAL_TEMPERATURE_ROLLUP_SQL = """
 WITH r AS (SELECT DISTINCT lower(trim(region)) AS region_key, station FROM region_members),
 j AS (SELECT r.region_key, CAST(year(t.obs_date) AS INT) AS year, CAST(month(t.obs_date) AS INT) AS month, t.air_temp
       FROM temperature_readings t JOIN r USING (station) WHERE t.air_temp IS NOT NULL)
-SELECT region_key, year, month, CAST(sum(CAST(air_temp AS DECIMAL(18,3))) AS DOUBLE) / count(*) AS mean_value,
+SELECT region_key, year, month, CAST(sum(CAST(air_temp AS DECIMAL(28,12))) AS DOUBLE) / count(*) AS mean_value,
        count(*) AS n_readings
 FROM j GROUP BY ROLLUP (region_key, year, month)
 """
@@ -552,7 +552,7 @@ FROM u GROUP BY 1, 2, 3
 
 TEMPERATURE_PRECIPITATION_DAILY_SQL = f"""
 WITH t AS (SELECT station, obs_date, {_TEMP_MEAN} AS mean_temp FROM temperature_readings WHERE air_temp IS NOT NULL GROUP BY 1, 2),
-p AS (SELECT station, obs_date, CAST(sum(CAST(precip_mm AS DECIMAL(18,3))) AS DOUBLE) AS total_precip
+p AS (SELECT station, obs_date, CAST(sum(CAST(precip_mm AS DECIMAL(28,12))) AS DOUBLE) AS total_precip
       FROM precipitation_readings WHERE precip_mm IS NOT NULL GROUP BY 1, 2)
 SELECT coalesce(t.station, p.station) AS station, coalesce(t.obs_date, p.obs_date) AS obs_date, t.mean_temp, p.total_precip
 FROM t FULL OUTER JOIN p ON t.station = p.station AND t.obs_date = p.obs_date

@@ -23,6 +23,8 @@ def write_text_result(df: DataFrame, path: str, overwrite: bool = False, padded:
         .option("header", "false")
         .option("quote", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -105,9 +105,9 @@ def start_daily_extremes(stream: DataFrame, out_dir: str, available_now: bool =
         stream.where(timely & F.col("air_temp").isNotNull())
         .withColumn("obs_ts", date_instant(F.col("obs_date")))
         .withWatermark("obs_ts", WATERMARK_DELAY)
-        .groupBy("station", "obs_ts")
+        .groupBy("station", F.window("obs_ts", "1 day").alias("day"))  # closes two days after the day's end
         .agg(F.min("air_temp").alias("min_value"), F.max("air_temp").alias("max_value"), F.count(F.lit(1)).alias("n_rows"))
-        .select("station", instant_date(F.col("obs_ts")).alias("obs_date"), "min_value", "max_value", "n_rows")
+        .select("station", instant_date(F.col("day.start")).alias("obs_date"), "min_value", "max_value", "n_rows")
     )
     late = stream.where(~timely)
     q_days = _run(days.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/days"), f"{out_dir}/_checkpoints/days", available_now)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 
 from meteoframe.plans import approximate as ap
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import exact_mean, exact_sum
+from meteoframe.operators.aggregates import daily_totals
+from meteoframe.plans.precipitation import extreme_days
 
 
 def test_sum_is_exact_and_order_independent(spark):
@@ -31,3 +33,18 @@ def test_band_edge_total_is_exact(spark):
 def test_mean_ignores_nulls(spark):
     df = spark.createDataFrame([(1.5,), (None,), (2.5,)], "v double")
     assert df.agg(exact_mean(F.col("v")).alias("m")).first().m == 2.0
+
+
+def test_measurements_are_not_rounded(spark):
+    # A day just below 50 mm, a trace of rain, and a total just above 200 mm.
+    for values in ([49.9996], [0.0004], [200.0, 0.0004]):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        assert df.agg(exact_sum(F.col("v")).alias("s")).first().s == float(sum(Decimal(str(v)) for v in values))
+
+
+def test_days_near_a_threshold(spark):
+    days = [("a", 49.9996), ("b", 50.0), ("c", 0.0004)]
+    rows = spark.createDataFrame(days, "station string, precip_mm double").withColumn("obs_date", F.lit("2001-05-01").cast("date"))
+    stations = spark.createDataFrame([(s, s) for s, _ in days], "station string, station_name string")
+    assert [row.station for row in extreme_days(rows, stations).collect()] == ["b"]
+    assert daily_totals(rows, "precip_mm").where("total_units <= 0").count() == 0
