@@ -1,9 +1,10 @@
 """Token ids as Arrow files of equal-length sequences.
 
 The ids of all documents, in ascending order of ``doc_id`` and each closed by an end id, are cut into sequences
-of one length. A file holds record batches of two fixed-size-list columns, ``ids`` and ``mask`` (1 for a token, 0
-for padding at the end of a file), so sequence number k lies at a computed place and can be used from a memory
-map without copying. An index file beside it says where each document starts.
+of one length. A file holds record batches of two fixed-size-list columns: ``ids``, in 16 bits each if the vocabulary
+allows, and ``mask``, in one bit each (true for a token, false for padding at the end of a file). So sequence number k
+lies at a computed place and its ids can be used from a memory map without copying. An index file beside it says
+where each document starts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from meteoframe.sources.storage import run_folder
 
 END_ID = 2
 SEQUENCE_LENGTH = 2048
-#: Sequences in a record batch; with the mask, 5 MB.
+#: Sequences in a record batch, about 2 MB.
 BATCH_SEQUENCES = 512
 MANIFEST = "part int, file string, n_docs long, n_tokens long"
 
@@ -50,16 +51,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, sequence_len
         files, path = _open(folder)
         files.create_dir(path, recursive=True)
         lists = lambda kind: pa.list_(kind, sequence_length)
-        schema = pa.schema([("ids", lists(pa.uint32())), ("mask", lists(pa.uint8()))])
+        id_type = pa.uint16() if encoder.vocabulary_size <= 1 << 16 else pa.uint32()
+        schema = pa.schema([("ids", lists(id_type)), ("mask", lists(pa.bool_()))])
         index = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
         end, waiting, waiting_bytes, start, n_docs = END_ID.to_bytes(4, "little"), [], 0, 0, 0
         full = 4 * BATCH_SEQUENCES * sequence_length
 
         def batch_of(data: bytes) -> pa.RecordBatch:
             n = len(data) // 4
-            ids = np.zeros(-(-n // sequence_length) * sequence_length, dtype="<u4")
+            ids = np.zeros(-(-n // sequence_length) * sequence_length, dtype=id_type.to_pandas_dtype())
             ids[:n] = np.frombuffer(data, dtype="<u4")
-            mask = (np.arange(len(ids)) < n).astype(np.uint8)
+            mask = np.arange(len(ids)) < n
             arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), sequence_length) for x in (ids, mask)]
             return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
@@ -104,15 +106,17 @@ class TokenFile:
         self.sequence_length = self._batches.schema.field("ids").type.list_size
 
     def sequences(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one record batch, as matrices of sequences that share the file's memory."""
-        columns = self._batches.get_batch(batch).columns
-        return tuple(c.flatten().to_numpy(zero_copy_only=True).reshape(-1, self.sequence_length) for c in columns)
+        """Ids and mask of one record batch, as matrices of sequences; the ids share the file's memory."""
+        ids, mask = (column.flatten() for column in self._batches.get_batch(batch).columns)
+        found = ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=False)
+        return tuple(values.reshape(-1, self.sequence_length) for values in found)
 
     def slice(self, start: int, length: int) -> Iterator[np.ndarray]:
         """The ids from ``start``, in the pieces in which they lie in the file."""
         width = BATCH_SEQUENCES * self.sequence_length
         while length:
-            ids = self.sequences(start // width)[0].reshape(-1)[start % width :][:length]
+            batch = self._batches.get_batch(start // width).column(0).flatten()
+            ids = batch.slice(start % width, length).to_numpy(zero_copy_only=True)
             yield ids
             start, length = start + len(ids), length - len(ids)
 
@@ -134,7 +138,7 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
                     for start, length in zip(part.column("start").to_pylist(), part.column("n_tokens").to_pylist()):
                         crc = 0
                         for ids in file.slice(start, length):
-                            crc = zlib.crc32(ids, crc)
+                            crc = zlib.crc32(ids.astype("<u4"), crc)
                         sums.append(crc)
                     starts = np.asarray(part.column("start")) + row["first"]
                     columns = [part.column("doc_id"), pa.array(starts), part.column("n_tokens"), pa.array(sums, pa.int64())]

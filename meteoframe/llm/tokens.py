@@ -41,6 +41,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._tokenizer.token_to_id(END_OF_TEXT)
         self._model = self._tokenizer.model
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._ids: dict[bytes, bytes] = {}
         self._runs: dict[str, bytes] = {}
         # What the byte-level step makes of each letter, and whether it leaves a run of letters whole.
