@@ -1,55 +1,21 @@
-"""Broadcasting a side whose size has been checked, with chunking beyond the limit.
+"""Broadcasting a side whose size has been checked.
 
-Equi-joins against dimension tables are left to the planner, which broadcasts by its size
-estimate and otherwise shuffles. Non-equi joins (a reading against every later target) can only
-run as a broadcast nested-loop join, so the broadcast side is counted first and, when it exceeds
-``max_rows``, split into hash chunks that are each broadcast in turn.
+Joins against dimension tables are left to the planner, which goes by its size estimate. A table that comes out of
+several joins is estimated far too large, so it is computed first and counted.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 50_000
-
-
-def bounded_chunks(df: DataFrame, key_cols: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """``df`` itself when it has at most ``max_rows`` rows, else disjoint hash chunks covering it."""
-    n = df.count()
-    if n <= max_rows:
-        return [df]
-    parts = math.ceil(n / max_rows)
-    bucket = F.pmod(F.xxhash64(*key_cols), F.lit(parts))
-    return [df.where(bucket == i) for i in range(parts)]
-
-
-def packed(df: DataFrame, name: str) -> DataFrame:
-    """All rows of a small, size-checked frame as one array-of-structs row for a broadcast."""
-    return df.select(F.struct(*df.columns).alias("_row")).agg(F.collect_list("_row").alias(name))
+MAX_BROADCAST_ROWS = 500_000
 
 
-def paired_with_each(big: DataFrame, small: DataFrame, name: str) -> DataFrame:
-    """Every row of ``big`` next to every row of ``small`` (in the struct column ``name``).
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df``, computed once, with a broadcast hint if it has at most ``max_rows`` rows.
 
-    ``small`` travels as a single broadcast row holding an array, and the pairs are produced by
-    ``explode`` inside the generated code of the scan stage, which avoids materialising joined
-    rows in a nested-loop join. Callers filter the pairs and aggregate them in the same stage.
+    Larger tables are joined by a shuffle, in which adaptive execution splits skewed keys.
     """
-    return big.join(F.broadcast(packed(small, "_rows")), how="inner").select(*big.columns, F.explode("_rows").alias(name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its input has fewer splits than the default
-    parallelism (small inputs); large inputs already have enough splits and are left alone."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    computed = df.checkpoint(eager=True)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
