@@ -4,8 +4,8 @@ Ranking all readings of a year with a window would move every reading of that ye
 Instead the distinct values per group are reduced first (a partial aggregate, bounded by the
 measurement resolution), the ``k`` highest distinct values per group are picked on that small
 table, and only rows carrying one of those values are fetched back with a broadcast semi join.
-A row's rank counts only strictly higher values, and all of those are among the candidates, so
-ranking the candidates alone is exact.
+A row's rank counts only strictly higher values, and all of those are among the candidates, so it follows from the
+number of rows with each candidate value. However many rows share a value, none of them are sorted.
 """
 
 from __future__ import annotations
@@ -25,5 +25,7 @@ def top_k_with_ties(df: DataFrame, group: Column, group_name: str, value: str, k
     by_value = Window.partitionBy(group_name).orderBy(F.desc(value))
     candidates = values.withColumn("dr", F.dense_rank().over(by_value)).where(F.col("dr") <= k).drop("dr")
     rows = keyed.join(F.broadcast(candidates), [group_name, value], "left_semi").select(group_name, *distinct_cols).distinct()
-    ranked = rows.withColumn("rank", F.rank().over(by_value).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(group_name, "rank", *distinct_cols)
+    higher = F.coalesce(F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = rows.groupBy(group_name, value).agg(F.count(F.lit(1)).alias("n")).withColumn("rank", (higher + 1).cast("int"))
+    top = ranks.where(F.col("rank") <= k).select(group_name, value, "rank")
+    return rows.join(F.broadcast(top), [group_name, value]).select(group_name, "rank", *distinct_cols)

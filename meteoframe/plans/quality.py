@@ -2,8 +2,7 @@
 corrections, de-duplication, conflict and late-arrival reports, and the partitioned archive.
 
 Curation keeps one row per (station, obs_date, obs_time) by taking the maximum of an ordering
-struct (received_at, air_temp, quality rank). ``max`` over a struct is a partial aggregate, so the
-merge needs no sort and no window, and because it is associative and commutative, merging arrival
+struct (received_at, air_temp, quality rank). As that maximum is associative and commutative, merging arrival
 batches one by one gives the same table as a single merge.
 """
 
@@ -26,29 +25,26 @@ def quality_rank(c: Column) -> Column:
     return F.when(c == "G", 2).when(c == "Y", 1).otherwise(0)
 
 
-def curate(readings: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """One row per station and observation time: the latest received version wins.
+OBSERVATION = ["station", "obs_date", "obs_time"]
+
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per station and observation time of rows with ``n_versions``: the latest received version wins.
 
     At equal ``received_at`` the larger ``air_temp`` wins (null loses), then quality G, Y, null.
-    ``prior`` is an already curated table (with ``n_versions``) to merge the new rows into.
     """
-    keys = ["station", "obs_date", "obs_time"]
-    incoming = readings.where(F.col("obs_time").isNotNull()).select(*keys, "air_temp", "quality", "received_at", F.lit(1).cast("long").alias("n_versions"))
-    if prior is not None:
-        incoming = incoming.unionByName(prior.select(*keys, "air_temp", "quality", "received_at", "n_versions"))
-    best = F.max(
-        F.struct(
-            F.col("received_at").alias("received_at"),
-            F.col("air_temp").alias("air_temp"),
-            quality_rank(F.col("quality")).alias("q_rank"),
-            F.col("quality").alias("quality"),
-        )
-    ).alias("best")
-    return incoming.groupBy(*keys).agg(best, F.sum("n_versions").alias("n_versions")).select(
-        *keys, "best.air_temp", "best.quality", "best.received_at", "n_versions"
+    best = F.max(F.struct("received_at", "air_temp", quality_rank(F.col("quality")).alias("q_rank"), "quality")).alias("best")
+    return versions.groupBy(*OBSERVATION).agg(best, F.sum("n_versions").alias("n_versions")).select(
+        *OBSERVATION, "best.air_temp", "best.quality", "best.received_at", "n_versions"
     )
 
 
+def curate(readings: DataFrame) -> DataFrame:
+    """The readings merged by ``merge_versions``; those without a time are left out."""
+    timed = readings.where(F.col("obs_time").isNotNull())
+    return merge_versions(timed.select(*OBSERVATION, "air_temp", "quality", "received_at", F.lit(1).cast("long").alias("n_versions")))
+
+
 def conflicts(readings: DataFrame) -> DataFrame:
     """Observation times carrying two or more distinct temperatures."""
     return (
@@ -152,11 +148,16 @@ def archive_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, prefix: str, value_name: str, name: str, strict: bool) -> DataFrame:
-    readings, rejected = raw_lines.ingest(tables.reading_lines(spark, data_dir), prefix, value_name, strict=strict)
+    """Parses the lines once and writes them as ``split=good`` and ``split=rejected`` of one folder."""
+    parsed = raw_lines.parsed_files(tables.reading_lines(spark, data_dir), prefix, strict)
+    columns = raw_lines.typed_columns(value_name)
+    split = F.when(F.col("reason").isNull(), "good").otherwise("rejected").alias("split")
+    rejected = F.col("reason").isNotNull()
     folder = storage.run_folder(spark, name)
-    readings.write.mode("errorifexists").parquet(f"{folder}/readings")
-    rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/readings")
+    typed = [column if key in ("file_name", "line_no") else F.when(~rejected, column).alias(key) for key, column in columns.items()]
+    out = parsed.select(*typed, "reason", F.when(rejected, F.col("line")).alias("line"), split)
+    out.write.mode("errorifexists").partitionBy("split").parquet(folder)
+    return spark.read.schema(out.schema).parquet(folder).where("split = 'good'").select(*columns)
 
 
 def ingest_temperature_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -184,14 +185,6 @@ def temperature_reading_validation(spark: SparkSession, data_dir: str) -> DataFr
     return issue_counts(flagged)
 
 
-def curate_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated one-row-per-observation table written to a folder and read back."""
-    curated = curate(tables.temperature(spark, data_dir))
-    folder = storage.run_folder(spark, "curate_temperature_readings")
-    curated.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def dedupe_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct temperature rows over all six columns."""
     return tables.temperature(spark, data_dir).distinct()
@@ -264,15 +257,6 @@ i AS (
 SELECT station, issue, count(*) AS n_rows FROM i GROUP BY 1, 2
 """
 
-CURATE_TEMPERATURE_READINGS_SQL = """
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY station, obs_date, obs_time
-             ORDER BY received_at DESC, air_temp DESC NULLS LAST,
-                      CASE quality WHEN 'G' THEN 2 WHEN 'Y' THEN 1 ELSE 0 END DESC) AS rn,
-             count(*) OVER (PARTITION BY station, obs_date, obs_time) AS n_versions
-           FROM temperature_readings WHERE obs_time IS NOT NULL)
-SELECT station, obs_date, obs_time, air_temp, quality, received_at, n_versions FROM r WHERE rn = 1
-"""
-
 DEDUPE_TEMPERATURE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
 
 CONFLICTING_READINGS_SQL = """

@@ -142,12 +142,10 @@ def rebuild_station_table(spark: SparkSession, data_dir: str, name: str = "weath
     return rebuild_table(spark, cleaned, name)
 
 
-def apply_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every station after the change log, written as the station table."""
+def apply_station_changes(spark: SparkSession, data_dir: str, name: str = "weather_stations_current") -> DataFrame:
+    """Merges the change log into the catalog table of stations; deleted stations leave the table."""
     merged = apply_changes(tables.stations(spark, data_dir), tables.station_changes(spark, data_dir))
-    folder = storage.run_folder(spark, "apply_station_changes")
-    merged.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    return rebuild_table(spark, merged, name)
 
 
 def station_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

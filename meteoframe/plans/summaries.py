@@ -64,10 +64,13 @@ def climate_normals(readings: DataFrame, years=NORMAL_YEARS) -> DataFrame:
 
 def temperature_anomalies(readings: DataFrame, years=NORMAL_YEARS) -> DataFrame:
     """Every station month's mean minus the station's normal for that calendar month."""
-    normals = climate_normals(readings, years)
+    # The monthly table is bounded by the calendar, so a window over it gives the normals without a second scan.
+    in_reference = F.when(F.col("year").between(*years), F.col("mean_value"))
+    normal = F.avg(in_reference).over(Window.partitionBy("station", "month"))
     return (
         monthly_means(readings)
-        .join(normals, ["station", "month"], "inner")
+        .withColumn("normal_value", normal)
+        .where(F.col("normal_value").isNotNull())
         .select("station", "year", "month", "mean_value", (F.col("mean_value") - F.col("normal_value")).alias("anomaly"))
     )
 
@@ -75,10 +78,13 @@ def temperature_anomalies(readings: DataFrame, years=NORMAL_YEARS) -> DataFrame:
 def yearly_extremes(readings: DataFrame) -> DataFrame:
     """Per station and year the highest and lowest value and the first day each occurred."""
     day = F.unix_date("obs_date")
-    hi = F.max(F.struct(F.col("air_temp").alias("v"), (-day).alias("neg_day"))).alias("hi")
-    lo = F.min(F.struct(F.col("air_temp").alias("v"), day.alias("day"))).alias("lo")
+    hi = F.max(F.struct(F.col("highest").alias("v"), (-day).alias("neg_day"))).alias("hi")
+    lo = F.min(F.struct(F.col("lowest").alias("v"), day.alias("day"))).alias("lo")
+    # A maximum over structs sorts its input, so only daily values reach it.
     return (
         readings.where(F.col("air_temp").isNotNull())
+        .groupBy("station", "obs_date")
+        .agg(F.max("air_temp").alias("highest"), F.min("air_temp").alias("lowest"))
         .groupBy("station", year_of("obs_date").alias("year"))
         .agg(hi, lo)
         .select(

@@ -1,0 +1,66 @@
+"""A curated table of readings that lasts between runs and takes in one batch after another.
+
+The folder holds ``parts``, each a merged batch or a snapshot of all batches before it, and a ``ledger`` with one row for
+each part that was written to its end. Readers go by the ledger, so a part that a stopped run left behind is never read,
+and a batch that the table has already is not merged again.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from meteoframe.plans.quality import curate, merge_versions
+
+LEDGER = "part string, batches array<string>"
+CURATED = (
+    "station string, obs_date date, obs_time string, air_temp double, quality string, received_at timestamp_ntz, n_versions bigint"
+)
+
+
+def _live_parts(spark: SparkSession, folder: str) -> dict[str, set[str]]:
+    """The parts that make up the table, with their batches; there is one ledger row per batch, not per reading."""
+    try:
+        rows = spark.read.schema(LEDGER).parquet(f"{folder}/ledger").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    live: dict[str, set[str]] = {}
+    held: set[str] = set()
+    for row in sorted(rows, key=lambda r: (-len(r.batches), r.part)):
+        if held.isdisjoint(row.batches):
+            live[row.part] = set(row.batches)
+            held |= live[row.part]
+    return live
+
+
+def _add_part(spark: SparkSession, folder: str, rows: DataFrame, batches: list[str]) -> None:
+    part = uuid.uuid4().hex
+    rows.write.parquet(f"{folder}/parts/{part}")
+    spark.createDataFrame([(part, batches)], LEDGER).coalesce(1).write.mode("append").parquet(f"{folder}/ledger")
+
+
+def merge_batch(readings: DataFrame, folder: str, batch: str) -> None:
+    """Merges a batch of readings into the table at ``folder``, unless the table has a batch of that name."""
+    spark = readings.sparkSession
+    if not any(batch in batches for batches in _live_parts(spark, folder).values()):
+        _add_part(spark, folder, curate(readings), [batch])
+
+
+def curated_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table: one row per station and observation time."""
+    parts = _live_parts(spark, folder)
+    if not parts:
+        return spark.createDataFrame([], CURATED)
+    rows = spark.read.schema(CURATED).parquet(*[f"{folder}/parts/{part}" for part in parts])
+    return merge_versions(rows) if len(parts) > 1 else rows
+
+
+def compact(spark: SparkSession, folder: str) -> None:
+    """Writes the merged table as one part, which readers then use instead of those it was made of."""
+    parts = _live_parts(spark, folder)
+    if len(parts) > 1:
+        _add_part(spark, folder, curated_table(spark, folder), sorted(set().union(*parts.values())))

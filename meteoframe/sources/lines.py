@@ -26,7 +26,7 @@ PRECIPITATION_PREFIX = "incoming/precipitation/"
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; redelivered copies are identical and collapse."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def cleaned_line(line: Column) -> Column:
@@ -58,19 +58,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_clean", "_fields")
 
 
+def typed_columns(value_name: str) -> dict[str, Column]:
+    """The columns of a reading, from the fields of a good line."""
+    return {
+        "file_name": F.col("file_name"),
+        "line_no": F.col("line_no"),
+        "station": F.col("f1").alias("station"),
+        "obs_date": parse_iso_date(F.col("f2")).alias("obs_date"),
+        "obs_time": F.col("f3").alias("obs_time"),
+        "obs_sec": clock_seconds(F.col("f3")).alias("obs_sec"),
+        value_name: F.expr("try_cast(f4 as double)").alias(value_name),
+        "quality": F.when(F.col("f5") != "", F.col("f5")).alias("quality"),
+    }
+
+
 def typed_readings(parsed: DataFrame, value_name: str) -> DataFrame:
     """Good lines as ``file_name, line_no, station, obs_date, obs_time, obs_sec, <value>, quality``."""
-    quality = F.when(F.col("f5") == "", None).otherwise(F.col("f5"))
-    return parsed.where(F.col("reason").isNull()).select(
-        "file_name",
-        "line_no",
-        F.col("f1").alias("station"),
-        parse_iso_date(F.col("f2")).alias("obs_date"),
-        F.col("f3").alias("obs_time"),
-        clock_seconds(F.col("f3")).alias("obs_sec"),
-        F.col("f4").cast("double").alias(value_name),
-        quality.alias("quality"),
-    )
+    return parsed.where(F.col("reason").isNull()).select(*typed_columns(value_name).values())
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -84,10 +88,13 @@ def fail_on_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
+def parsed_files(lines: DataFrame, prefix: str, strict: bool = False) -> DataFrame:
+    """Parsed lines of the files under ``prefix``; in strict mode the first bad one ends the job."""
+    parsed = parse_lines(distinct_lines(lines.where(F.col("file_name").startswith(prefix))))
+    return fail_on_rejects(parsed) if strict else parsed
+
+
 def ingest(lines: DataFrame, prefix: str, value_name: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed readings and rejected lines of the files under ``prefix``."""
-    selected = distinct_lines(lines.where(F.col("file_name").startswith(prefix)))
-    parsed = parse_lines(selected)
-    if strict:
-        parsed = fail_on_rejects(parsed)
+    parsed = parsed_files(lines, prefix, strict)
     return typed_readings(parsed, value_name), rejected_lines(parsed)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoframe.functions.calendar import ntz_epoch_micros
-from meteoframe.plans.quality import curate
+from meteoframe.sources import curated
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
 # Days from 0001-01-01 to 1970-01-01 (proleptic Gregorian calendar).
@@ -48,8 +48,8 @@ def instant_date(ts: Column) -> Column:
     return F.date_from_unix_date((F.unix_seconds(ts) / 86400 - F.lit(CLOCK_SHIFT_DAYS)).cast("int"))
 
 
-def reading_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Readings from Parquet files arriving in ``landing_dir``, oldest file first."""
+def reading_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Readings from Parquet files arriving in ``landing_dir``, oldest files first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
@@ -200,26 +200,13 @@ def final_hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_curated_upsert(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into the curated table kept as per-batch deltas (merge on read).
+    """Merge each micro-batch into the curated table at ``out_dir/table``.
 
-    Each batch is curated on its own and written under its batch id; the table is the per-key
-    maximum of the ordering struct over all deltas. That maximum is associative, commutative and
-    idempotent, so the result equals the batch curation of the whole input and a replayed batch
-    cannot change it.
+    The table skips a batch that it has already, so a replay after a restart changes nothing. It is read with
+    ``sources.curated.curated_table`` and equals the batch curation of the whole input.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch_attempt(curate(batch), f"{out_dir}/deltas", batch_id)
+        curated.merge_batch(batch, f"{out_dir}/table", str(batch_id))
 
-    return _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/deltas", available_now)
-
-
-def curated_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The curated table: deltas merged by the same rule as the batch curation."""
-    deltas = read_batches(spark, f"{out_dir}/deltas").drop("batch_id")
-    return curate(deltas, prior=None).drop("n_versions")
-
-
-def compact_curated(spark: SparkSession, out_dir: str, snapshot_dir: str) -> None:
-    """Write the merged table once so that readers scan one snapshot instead of every delta."""
-    curated_table(spark, out_dir).write.mode("errorifexists").parquet(snapshot_dir)
+    return _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/table", available_now)

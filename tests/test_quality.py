@@ -6,15 +6,15 @@ import pytest
 from table_checks import assert_same_rows, data_dir, duck
 from pyspark.sql import functions as F
 
+from meteoframe.plans import curation
 from meteoframe.plans import quality as q
-from meteoframe.sources import lines
+from meteoframe.sources import curated, lines
 
 NAMES = [
     "ingest_temperature_lines",
     "ingest_precipitation_lines",
     "malformed_line_quarantine",
     "temperature_reading_validation",
-    "curate_temperature_readings",
     "dedupe_temperature_readings",
     "conflicting_readings",
     "late_arrival_report",
@@ -64,13 +64,28 @@ def test_strict_mode_fails(spark):
         good.collect()
 
 
-def test_curation_batches_equal_one_merge(spark):
-    readings = q.tables.temperature(spark, data_dir("sf0.001"))
-    once = q.curate(readings)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_second_curation_of_same_input_changes_nothing(spark, tmp_path, scale):
+    folder, table = data_dir(scale), str(tmp_path / "table")
+    want = duck(folder).execute(curation.CURATE_TEMPERATURE_READINGS_SQL).fetchall()
+    for _ in range(2):
+        assert_same_rows(curation.curate_temperature_readings(spark, folder, table).collect(), want)
+
+
+def test_curation_batches_equal_one_merge(spark, tmp_path):
+    readings, table = q.tables.temperature(spark, data_dir("sf0.001")), str(tmp_path / "table")
+    once = sorted(map(tuple, q.curate(readings).collect()))
     cut = F.lit("1990-01-01").cast("timestamp_ntz")
-    first = q.curate(readings.where(F.col("received_at") < cut))
-    merged = q.curate(readings.where(F.col("received_at") >= cut), prior=first)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, merged.collect()))
+    curated.merge_batch(readings.where(F.col("received_at") >= cut), table, "later")
+    q.curate(readings).write.parquet(f"{table}/parts/left-by-a-stopped-run")
+    curated.merge_batch(readings.where(F.col("received_at") < cut), table, "earlier")
+    assert sorted(map(tuple, curated.curated_table(spark, table).collect())) == once
+
+    curated.compact(spark, table)
+    curated.merge_batch(readings, table, "later")
+    compacted = curated.curated_table(spark, table)
+    assert "Aggregate" not in compacted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, compacted.collect())) == once
 
 
 def test_dedupe_is_idempotent(spark):

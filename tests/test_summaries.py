@@ -39,3 +39,9 @@ def test_matches_duckdb(spark, scale, name):
     job = getattr(s, name)
     sql = getattr(s, name.upper() + "_SQL")
     assert_same_rows(job(spark, folder).collect(), duck(folder).execute(sql).fetchall(), rel=1e-9)
+
+
+@pytest.mark.parametrize("job", [s.station_yearly_extremes, s.monthly_temperature_anomaly])
+def test_readings_are_scanned_once(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
