@@ -36,6 +36,20 @@ def test_yearly_orders(spark):
     assert all(1950 <= r.year <= 2014 for r in rows)
 
 
+@pytest.mark.parametrize(
+    "job,measure,ties",
+    [
+        (climate.yearly_max_temperature, "max_value", ["year"]),
+        (climate.monthly_warm_reading_counts, "n_readings", ["year", "month"]),
+        (climate.monthly_warm_station_counts, "n_stations", ["year", "month"]),
+        (climate.station_monthly_mean_temperature, "mean_value", ["year", "month", "station"]),
+    ],
+)
+def test_highest_first(spark, job, measure, ties):
+    keys = [(-r[measure], *[r[name] for name in ties]) for r in job(spark, data_dir("sf0.001")).collect()]
+    assert len(keys) > 1 and keys == sorted(keys)
+
+
 def test_max_at_least_min(spark):
     folder = data_dir("sf0.01")
     hi = {r.year: r.max_value for r in climate.yearly_max_temperature(spark, folder).collect()}

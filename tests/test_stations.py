@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_dir, duck
 
+from meteoframe.operators.neighbours import first_cube_km, nearest_neighbours
 from meteoframe.plans import stations as st
 
 NAMES = [
@@ -62,3 +64,28 @@ def test_strict_coordinates_fail_on_unlisted_station(spark):
     folder = data_dir("sf0.01")
     with pytest.raises(Exception):
         st.readings_with_coordinates(spark, folder, strict=True).collect()
+
+
+def test_neighbours_in_a_dense_network(spark):
+    # Made-up stations: thousands in one small region and a few far away.
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    lat = np.concatenate([rnd.uniform(58, 60, 3000), [-70.0, 0.0, 80.0]])
+    lon = np.concatenate([rnd.uniform(14, 17, 3000), [170.0, -179.9, 0.0]])
+    rows = [(f"{i:04}", float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))]
+    got = nearest_neighbours(spark.createDataFrame(rows, "station string, latitude double, longitude double")).collect()
+    found = {(r.station, r["rank"]): r.neighbour for r in got}
+
+    phi, lam = np.radians(lat), np.radians(lon)
+    at = np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)], axis=1)
+    nearness = at @ at.T
+    np.fill_diagonal(nearness, -2)
+    nearest = np.argsort(-nearness, axis=1)[:, :3]
+    assert found == {(f"{i:04}", rank + 1): f"{j:04}" for i, row in enumerate(nearest) for rank, j in enumerate(row)}
+
+
+def test_first_cubes_follow_density(spark):
+    # Made-up points on the unit sphere: the same small area with a few and with thousands of stations.
+    points = lambda n: spark.range(n).select(*[(F.lit(v) + F.col("id") * 1e-7).alias(c) for c, v in (("x", 0.61), ("y", 0.61), ("z", 0.51))])
+    assert first_cube_km(points(4000), 3) < first_cube_km(points(10), 3) / 10
