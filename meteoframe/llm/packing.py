@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from operator import ge
 
 import numpy as np
 import pandas as pd
@@ -81,35 +82,35 @@ def lower_bound(counts: np.ndarray) -> int:
 def fillings(counts: np.ndarray, lengths: list[int], room: int) -> list[Counter]:
     """The best undominated ways to fill ``room`` with pieces that are left, least waste first.
 
-    Longer pieces are tried first, as short ones are easier to place later. One filling dominates another of as
-    many pieces if none of its pieces is shorter.
+    Longer pieces are tried first, as many of a length as fit, as short ones are easier to place later. The first
+    filling found this way is always completed, however many pieces it takes. One filling dominates another of as many
+    pieces if none of its pieces is shorter.
     """
     found: list[tuple[int, tuple[int, ...]]] = []
     steps, least = 0, room + 1
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(room, len(lengths), ())]
-    while stack and steps < FILLING_STEPS and len(found) < 4 * BRANCHES:
+    # Space left, lengths still allowed, how many pieces of the last of them at most, and the pieces chosen.
+    stack: list[tuple[int, int, int, tuple[int, ...]]] = [(room, len(lengths), room, ())]
+    while stack and (not found or steps < FILLING_STEPS and len(found) < 4 * BRANCHES):
         steps += 1
-        left, below, chosen = stack.pop()
+        left, below, most, chosen = stack.pop()
         top = min(below, bisect_right(lengths, left))
-        while top and chosen.count(lengths[top - 1]) >= counts[lengths[top - 1]]:
-            top -= 1
         if not top:
             if left <= least or len(found) < BRANCHES:
                 found.append((left, chosen))
                 least = min(least, left)
             continue
+        length = lengths[top - 1]
+        copies = min(int(counts[length]), left // length, most if top == below else left)
         if top > 1:
-            stack.append((left, top - 1, chosen))
-        stack.append((left - lengths[top - 1], top, (*chosen, lengths[top - 1])))
-        if counts[left] > chosen.count(left) and left <= lengths[top - 1]:
-            found.append((0, (*chosen, left)))
-            least = 0
+            fewer = (top, copies - 1) if copies > 1 else (top - 1, left)
+            stack.append((left, *fewer, chosen))
+        stack.append((left - copies * length, top - 1, left, chosen + (length,) * copies))
     found.sort(key=lambda f: (f[0], len(f[1])))
     kept: list[tuple[int, ...]] = []
     for _, filling in found:
-        if not any(len(k) == len(filling) and all(a >= b for a, b in zip(k, filling)) for k in kept):
+        if not any(len(k) == len(filling) and all(map(ge, k, filling)) for k in kept):
             kept.append(filling)
-    return [Counter(f) for f in kept[:BRANCHES]] or [Counter()]
+    return [Counter(f) for f in kept[:BRANCHES]]
 
 
 def plan(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:

@@ -236,6 +236,17 @@ def test_bin_completion_finds_the_fewest_bins():
         assert sum(times for times, _ in plan) == fewest
 
 
+@pytest.mark.parametrize("lengths, fewest", [({1: 10_000}, 5), ({5: 5000, 6: 5000}, 27), ({1: 10_000, 700: 900, 1500: 300}, 450 + 300)])
+def test_short_pieces_share_sequences(lengths, fewest):
+    sizes = np.zeros(2049, dtype=np.int64)
+    sizes[list(lengths)] = list(lengths.values())
+    plan, used = packing.plan(sizes), Counter()
+    for times, filling in plan:
+        assert sum(length * copies for length, copies in filling.items()) <= 2048
+        used.update({length: copies * times for length, copies in filling.items()})
+    assert used == lengths and sum(times for times, _ in plan) == fewest
+
+
 def test_token_files_round_trip(docs, texts, none, tmp_path):
     manifest = token_files.write_token_files(docs, str(tmp_path), tokenizer_path(), sequence_length=64)
     expected, start = set(), 0
