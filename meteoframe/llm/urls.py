@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.llm.tables import corpus_table
+from meteoframe.llm.tables import corpus_table, stored
 
 ALLOW, BLOCK = "allow", "block"
 #: Host and path rules of the default list: (rule, verdict).
@@ -90,20 +90,38 @@ def rejected_templates(labelled: DataFrame) -> DataFrame:
     )
 
 
+def with_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``unwanted``: whether the document whose text the page holds is labelled bad or toxic.
+
+    A page's text is that of its article below the heading, and only letters and digits are compared. ``unwanted`` is null
+    for pages without a labelled document; where copies of one are labelled differently, at least half must be unwanted.
+    """
+    other = r"[^\p{L}\p{N}]"  # one at a time, so that none takes the start of a tag along
+    key = lambda text: F.when(text != "", F.xxhash64(F.lower(text)))
+    article = F.regexp_extract("html", r"(?s)<article\b[^>]*>(.*?)</article>", 1)
+    held = F.regexp_replace(article, r"(?s)<h1\b[^>]*>.*?</h1>|<[^>]*>|&#?\w+;|" + other, "")
+    unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    texts = docs.select("doc_id", key(F.regexp_replace("text", other, "")).alias("key")).where("key is not null")
+    known = texts.join(labels.select("doc_id", unwanted.alias("unwanted")), "doc_id").groupBy("key")
+    by_text = known.agg((F.avg(F.col("unwanted").cast("int")) >= 0.5).alias("unwanted"))
+    return pages.select("page_id", "url", key(held).alias("key")).join(by_text, "key", "left").drop("key")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of every page.
 
-    A rule decides the pages that it fits. These are also the labelled examples for all others, which are blocked if
-    their template is rejected. Where no labelled page has the template, there is nothing against it: it is allowed,
-    as are URLs that are null or have no host. Repeated pages count as often as they occur.
+    A rule decides the pages that it fits. All others are blocked if their template is rejected, by the pages whose
+    boolean ``unwanted`` isn't null; without that column there are none. Where no labelled page has the template, there is
+    nothing against it: it is allowed, as are URLs that are null or have no host. Rules are no labels, as they say nothing
+    about paths beside theirs. Repeated pages count as often as they occur.
     """
     host, path = url_parts(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    unwanted = F.col("unwanted") if "unwanted" in pages.columns else F.lit(None).cast("boolean").alias("unwanted")
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), unwanted)
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for rule in rules for x in rule])[F.col("rule")] if rules else F.lit(None).cast("string")
     known = with_templates(ruled.withColumn("by_rule", by_rule))
-    labelled = known.where("by_rule is not null").withColumn("unwanted", F.col("by_rule") == BLOCK)
-    judged = known.join(rejected_templates(labelled), ["host", "template"], "left")
+    judged = known.join(rejected_templates(known.where("unwanted is not null")), ["host", "template"], "left")
     method = F.when(F.col("purity").isNotNull(), BLOCK).otherwise(ALLOW)
     return judged.select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", method).alias("verdict"), "template", "purity"
@@ -111,5 +129,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_urls(corpus_table(spark, data_dir, "pages"))
+    """Verdict on the URL of every page, with the labels of the documents that pages hold."""
+    pages, docs, labels = (corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return judge_urls(stored(with_labels(pages, docs, labels), "labelled-pages"))

@@ -332,3 +332,19 @@ def test_templates_with_unwanted_pages_are_rejected(spark):
     found = urls.judge_urls(rows, [r for r in rules if r[0][-1] in "05"]).where("rule is null").groupBy("template", "verdict").count().collect()
     assert {(row["template"], row["verdict"]) for row in found} >= {("/news/*", "allow")}
     assert ("/news/*", "block") not in {(row["template"], row["verdict"]) for row in found}
+
+
+def test_labelled_texts_decide_templates(spark):
+    # Made-up pages: every second one holds the text of a labelled document.
+    docs = [(k, f"Text {k} of\n{part} & <co>.") for k, part in enumerate(["shop"] * 80 + ["news"] * 80)]
+    html = lambda text: "<nav>x</nav><article><h1>Title</h1><p>" + text.replace("&", "&amp;").replace("<", "&lt;").replace("\n", "</p><p>") + "</p></article>"
+    pages = [(k, f"http://h.com/{'shop' if k < 80 else 'news'}/{k}", html(text)) for k, text in docs]
+    labels = [(k, int(k >= 80), 0) for k, _ in docs if k % 2]
+    labelled = urls.with_labels(
+        spark.createDataFrame([*pages, (160, "http://h.com/shop/x", None)], "page_id long, url string, html string"),
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
+    )
+    assert {row["page_id"]: row["unwanted"] for row in labelled.collect()} == {k: k < 80 if k % 2 else None for k in range(161)}
+    found = urls.judge_urls(labelled, [("h.com/shop/7", "allow")]).where("rule is null").groupBy("template", "verdict").count()
+    assert {tuple(row) for row in found.collect()} == {("/shop/*", "block", 70), ("/news/*", "allow", 80)}
