@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, also edited or paraphrased ones.
 
-Word n-grams of the benchmark that are rare in the corpus serve as seeds. Where a document has a seed, the
+Word n-grams of the benchmark serve as seeds, of those that very many documents hold only some. Where a document has a seed, the
 surrounding words are aligned with the benchmark item by Smith-Waterman local alignment, whose score says how
 much of the item is there, word by word, whatever was changed between.
 """
@@ -20,8 +20,9 @@ from meteoframe.llm.tables import corpus_table, stored
 
 #: Words in a seed.
 SEED_WORDS = 4
-#: Of so many consecutive n-grams of an item the rarest is a seed: any ``SEED_WORDS + SEED_WINDOW - 1`` words that
-#: were copied unchanged contain one.
+#: An n-gram is frequent if more documents hold it than this number and this share of all. All others are seeds.
+FREQUENT_DOCS, FREQUENT_SHARE = 1000, 0.001
+#: Of the frequent ones among so many consecutive n-grams of an item, the rarest is a seed.
 SEED_WINDOW = 3
 #: Alignment scores of equal words, other words, and words left out on either side.
 MATCH, MISMATCH, GAP = 1, -1, -1
@@ -73,13 +74,21 @@ class Benchmark:
         found = at[grams[np.searchsorted(grams, codes[at]).clip(max=len(grams) - 1)] == codes[at]] if len(grams) else at[:0]
         return found, codes[found]
 
-    def choose_seeds(self, documents_with: dict[int, int]) -> None:
-        """Takes the rarest n-gram of each window as a seed."""
+    def choose_seeds(self, documents_with: dict[int, int], frequent: float) -> None:
+        """Takes each n-gram that at most ``frequent`` documents hold as a seed, and of the others the rarest of each window.
+
+        An edited copy may have any of an item's n-grams and lack all others, so a rare one never stands for its neighbours.
+        """
         places = defaultdict(set)
-        for item in range(len(self.items)):
-            codes = self.codes(self.items[item]).tolist()
-            for start in range(max(1, len(codes) - SEED_WINDOW + 1) if codes else 0):
-                at = min(range(start, min(start + SEED_WINDOW, len(codes))), key=lambda k: (documents_with.get(codes[k], 0), codes[k]))
+        for item, ids in enumerate(self.items):
+            codes = self.codes(ids).tolist()
+            held = [documents_with.get(code, 0) for code in codes]
+            chosen = {at for at, docs in enumerate(held) if 0 < docs <= frequent}
+            for start in range(max(1, len(codes) - SEED_WINDOW + 1)):
+                common = [at for at in range(start, min(start + SEED_WINDOW, len(codes))) if held[at] > frequent]
+                if common:
+                    chosen.add(min(common, key=lambda at: (held[at], codes[at])))
+            for at in chosen:
                 places[codes[at]].add((item, at))
         self.seed_places = {code: sorted(found) for code, found in places.items()}
         self.seeds = np.array(sorted(places), dtype=np.int64)
@@ -155,7 +164,8 @@ def _find_part(docs: DataFrame, items: list[tuple[object, str]], id_type: str, m
         yield pa.RecordBatch.from_arrays([pa.array(known.grams[seen]), pa.array(counts[seen])], names=["gram", "docs"])
 
     counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-    benchmark.choose_seeds({row["gram"]: row["docs"] for row in counted.collect()})  # n-grams of these items only
+    documents_with = {row["gram"]: row["docs"] for row in counted.collect()}  # n-grams of these items only
+    benchmark.choose_seeds(documents_with, max(FREQUENT_DOCS, FREQUENT_SHARE * docs.count()))
     seeded = context.broadcast(benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

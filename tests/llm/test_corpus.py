@@ -185,6 +185,15 @@ def test_benchmark_items_are_found_when_edited(spark, none):
     assert contamination.find_items(none, items).count() == contamination.find_items(docs, items.where("false")).count() == 0
 
 
+def test_lone_copy_with_every_sixth_word_replaced_is_found(spark):
+    item = [f"word{k}" for k in range(48)]
+    edited = [word if k % 6 != 5 else "changed" for k, word in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, "nothing of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    found = contamination.find_items(docs, items).collect()
+    assert [(row["doc_id"], row["item_id"]) for row in found] == [(1, 7)] and 0.6 < found[0]["score"] < 0.7
+
+
 def test_alignment_equals_the_full_matrix():
     rng = random.Random(2)
     for _ in range(50):
