@@ -16,7 +16,7 @@ from meteoframe.llm.tables import corpus_table, stored, where_computed
 
 MAX_EDITS = 2
 #: Shorter lines are compared for equality only: two edits would make another line of them.
-MIN_CHARS = 40
+MIN_CHARS = 20
 
 
 #: Letters whose numbers in two lines are compared before the lines themselves.

@@ -170,6 +170,12 @@ def test_edited_lines_equal_brute_force(spark, none):
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+def test_near_copies_of_short_lines_go(spark):
+    rows = [(1, "Read more about rivers\nShort line"), (2, "read more about rivers.\nShort line."), (3, "Read more about towns")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == {1: rows[0][1], 2: "Short line.", 3: rows[2][1]}
+
+
 def test_benchmark_items_are_found_when_edited(spark, none):
     rng = random.Random(9)
     item, other = sentence(rng, 40), sentence(rng, 40)
