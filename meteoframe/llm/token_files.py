@@ -104,6 +104,7 @@ class TokenFile:
         self._batches = pa.ipc.open_file(files.open_input_file(f"{path}/{name}"))
         self.documents = pa.ipc.open_file(files.open_input_file(f"{path}/{name}.index")).read_all()
         self.sequence_length = self._batches.schema.field("ids").type.list_size
+        self._last: tuple[int, np.ndarray | None] = -1, None
 
     def sequences(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of one record batch, as matrices of sequences; the ids share the file's memory."""
@@ -112,11 +113,16 @@ class TokenFile:
         return tuple(values.reshape(-1, self.sequence_length) for values in found)
 
     def slice(self, start: int, length: int) -> Iterator[np.ndarray]:
-        """The ids from ``start``, in the pieces in which they lie in the file."""
+        """The ids from ``start``, in the pieces in which they lie in the file.
+
+        The record batch read last is kept, as neighbouring documents mostly share it.
+        """
         width = BATCH_SEQUENCES * self.sequence_length
         while length:
-            batch = self._batches.get_batch(start // width).column(0).flatten()
-            ids = batch.slice(start % width, length).to_numpy(zero_copy_only=True)
+            if self._last[0] != (batch := start // width):
+                column = self._batches.get_batch(batch).column(0)
+                self._last = batch, column.flatten().to_numpy(zero_copy_only=True)
+            ids = self._last[1][start % width :][:length]
             yield ids
             start, length = start + len(ids), length - len(ids)
 
