@@ -14,8 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: The word cache of a worker starts anew beyond so many words (about 200 MB).
-CACHED_WORDS = 600_000
+#: A worker sets its word cache aside beyond so many words and takes back what still occurs (about 200 MB in all).
+CACHED_WORDS = 300_000
 #: Texts whose words are held at once.
 TEXTS_AT_ONCE = 256
 LONGEST_CACHED_WORD = 64
@@ -42,8 +42,10 @@ class WordEncoder:
         self._separator = self._tokenizer.token_to_id(END_OF_TEXT)
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
         self._ids: dict[bytes, bytes] = {}
         self._runs: dict[str, bytes] = {}
+        self._old_ids: dict[bytes, bytes] = {}
         # What the byte-level step makes of each letter, and whether it leaves a run of letters whole.
         split = lambda text: self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(text))
         self._bytes = {ord(c): split(c)[0][0] for c in LETTERS}
@@ -60,8 +62,11 @@ class WordEncoder:
     def _encode_block(self, texts: list[str | None]) -> list[bytes]:
         split = [self._words(text or "") for text in texts]
         if len(self._ids) > CACHED_WORDS:
-            self._ids, self._runs = {}, {}
+            self._old_ids, self._ids, self._runs = self._ids, {}, {}
         new = set().union(*split) - self._ids.keys()
+        seen = new & self._old_ids.keys()
+        self._ids.update(zip(seen, map(self._old_ids.__getitem__, seen)))
+        new -= seen
         extra = self._learn(new)
         found = self._ids if not extra else {**extra, **{w: self._ids[w] for ws in split for w in ws if w not in extra}}
         return [b"".join(map(found.__getitem__, words)) for words in split]
@@ -93,7 +98,7 @@ class WordEncoder:
     def _run(self, run: str) -> bytes:
         """Ids of one pre-token in lower case; the model's merges are all that is left to apply."""
         if (found := self._runs.get(run)) is None:
-            found = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(run.translate(self._bytes))])
+            found = b"".join([self._id_bytes[t.id] for t in self._model.tokenize(run.translate(self._bytes))])
             if len(run) <= LONGEST_CACHED_WORD:
                 self._runs[run] = found
         return found
