@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.functions.numeric import DEFAULT_SCALE, units_to_value
+from meteoframe.functions.numeric import exact_mean, exact_sum
 from meteoframe.functions.text import region_key, trimmed
 from meteoframe.operators import aggregates
 from meteoframe.operators.filters import in_years, within_bands
@@ -39,41 +39,41 @@ def with_station_names(readings: DataFrame, members: DataFrame, region: str = DE
     return readings.join(listings, "station", "inner")
 
 
-def daily_totals(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
-    return aggregates.daily_totals(readings, "precip_mm", scale).select(
-        "station", "obs_date", units_to_value(F.col("total_units"), scale).alias("total_mm"), "n_readings"
+def daily_totals(readings: DataFrame) -> DataFrame:
+    return aggregates.daily_totals(readings, "precip_mm").select(
+        "station", "obs_date", F.col("total").alias("total_mm"), "n_readings"
     )
 
 
-def monthly_totals(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
-    return aggregates.monthly_totals(readings, "precip_mm", scale).select(
-        "station", "year", "month", units_to_value(F.col("total_units"), scale).alias("total_mm"), "n_readings"
+def monthly_totals(readings: DataFrame) -> DataFrame:
+    return aggregates.monthly_totals(readings, "precip_mm").select(
+        "station", "year", "month", F.col("total").alias("total_mm"), "n_readings"
     )
 
 
 def regional_monthly_mean(
-    readings: DataFrame, members: DataFrame, region: str = DEFAULT_REGION, years=REGION_YEARS, scale: int = DEFAULT_SCALE
+    readings: DataFrame, members: DataFrame, region: str = DEFAULT_REGION, years=REGION_YEARS
 ) -> DataFrame:
     """Mean over the region's reporting stations of their monthly totals, newest month first."""
-    monthly = aggregates.monthly_totals(in_region(in_years(readings, *years), members, region), "precip_mm", scale)
+    monthly = aggregates.monthly_totals(in_region(in_years(readings, *years), members, region), "precip_mm")
     return (
         monthly.groupBy("year", "month")
-        .agg((F.sum("total_units") / (F.count(F.lit(1)) * F.lit(float(10**scale)))).alias("mean_total"))
+        .agg(exact_mean(F.col("total")).alias("mean_total"))
         .orderBy(F.desc("year"), F.desc("month"))
     )
 
 
 def all_regions_monthly_mean(
-    readings: DataFrame, members: DataFrame, years=REGION_YEARS, scale: int = DEFAULT_SCALE
+    readings: DataFrame, members: DataFrame, years=REGION_YEARS
 ) -> DataFrame:
     """The regional monthly mean for every region at once, with the number of reporting stations."""
     membership = members.select(region_key("region").alias("region_key"), "station").distinct()
-    monthly = aggregates.monthly_totals(in_years(readings, *years), "precip_mm", scale)
+    monthly = aggregates.monthly_totals(in_years(readings, *years), "precip_mm")
     return (
         monthly.join(membership, "station", "inner")
         .groupBy("region_key", "year", "month")
         .agg(
-            (F.sum("total_units") / (F.count(F.lit(1)) * F.lit(float(10**scale)))).alias("mean_total"),
+            exact_mean(F.col("total")).alias("mean_total"),
             F.count(F.lit(1)).alias("n_stations"),
         )
     )
@@ -84,7 +84,6 @@ def heat_rain_screen(
     precipitation: DataFrame,
     temp_band=(25.0, 30.0),
     precip_band=(100.0, 200.0),
-    scale: int = DEFAULT_SCALE,
 ) -> DataFrame:
     """Stations whose all-time maximum temperature and largest daily precipitation lie in the bands.
 
@@ -92,15 +91,15 @@ def heat_rain_screen(
     the maxima (a HAVING), never on single readings.
     """
     max_temp = temperature.where(F.col("air_temp").isNotNull()).groupBy("station").agg(F.max("air_temp").alias("max_temp"))
-    max_precip = aggregates.max_daily_total(precipitation, "precip_mm", scale).select(
+    max_precip = aggregates.max_daily_total(precipitation, "precip_mm").select(
         "station", F.col("max_daily_mm").alias("max_daily_precip")
     )
     return within_bands(max_temp.join(max_precip, "station", "inner"), max_temp=temp_band, max_daily_precip=precip_band)
 
 
-def longest_dry_spells(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def longest_dry_spells(readings: DataFrame) -> DataFrame:
     """Per station and year (of the run's first day) the longest run of dry reported days."""
-    dry_days = aggregates.daily_totals(readings, "precip_mm", scale).where(F.col("total_units") <= 0).select("station", "obs_date")
+    dry_days = aggregates.daily_totals(readings, "precip_mm").where(F.col("total") <= 0).select("station", "obs_date")
     runs = day_runs(dry_days)
     best = F.max(F.struct(F.col("n_days"), (-F.unix_date("start_date")).alias("neg_start"))).alias("best")
     return (
@@ -110,33 +109,32 @@ def longest_dry_spells(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataF
     )
 
 
-def running_monthly_totals(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def running_monthly_totals(readings: DataFrame) -> DataFrame:
     """Month total and year-to-date total per station and month (window per station and year)."""
-    monthly = aggregates.monthly_totals(readings, "precip_mm", scale)
+    monthly = aggregates.monthly_totals(readings, "precip_mm")
     ytd = Window.partitionBy("station", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.select(
         "station",
         "year",
         "month",
-        units_to_value(F.col("total_units"), scale).alias("month_total"),
-        units_to_value(F.sum("total_units").over(ytd), scale).alias("ytd_total"),
+        F.col("total").alias("month_total"),
+        exact_sum(F.col("total"), over=ytd).alias("ytd_total"),
     )
 
 
-def extreme_days(readings: DataFrame, stations: DataFrame, threshold: float = 50.0, scale: int = DEFAULT_SCALE) -> DataFrame:
+def extreme_days(readings: DataFrame, stations: DataFrame, threshold: float = 50.0) -> DataFrame:
     """Station days with a total of at least ``threshold`` and their rank among the station's days.
 
     A day's rank counts only days with a strictly larger total, and those also pass the
     threshold, so ranking the filtered days alone is exact and keeps the window small.
     """
-    limit_units = int(round(threshold * 10**scale))
-    wet = aggregates.daily_totals(readings, "precip_mm", scale).where(F.col("total_units") >= limit_units)
-    order = Window.partitionBy("station").orderBy(F.desc("total_units"))
+    wet = aggregates.daily_totals(readings, "precip_mm").where(F.col("total") >= threshold)
+    order = Window.partitionBy("station").orderBy(F.desc("total"))
     names = stations.select("station", trimmed("station_name").alias("station_name")).distinct()
     return (
         wet.withColumn("station_rank", F.rank().over(order).cast("int"))
         .join(names, "station", "left")
-        .select("station", "obs_date", units_to_value(F.col("total_units"), scale).alias("total_mm"), "station_rank", "station_name")
+        .select("station", "obs_date", F.col("total").alias("total_mm"), "station_rank", "station_name")
     )
 
 

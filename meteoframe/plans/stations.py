@@ -1,17 +1,20 @@
-"""Station dimension jobs: cleaned station list, region lists, the catalog table, the change log
-applied as an upsert, station attributes as of each reading day, and nearest neighbours.
+"""Station dimension jobs: cleaned station list, region lists, the catalog table, the change log merged into lasting tables
+of current stations and of their history, station attributes as of each reading day, and nearest neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.text import region_key, trimmed
 from meteoframe.operators.asof import latest_before
 from meteoframe.operators.joins import with_coordinates
 from meteoframe.operators.neighbours import nearest_neighbours
-from meteoframe.sources import storage, tables
+from meteoframe.sources import lasting, storage, tables
 
 STATION_COLUMNS = ["station", "station_name", "latitude", "longitude", "elevation_m", "active_from", "active_to"]
 
@@ -69,34 +72,48 @@ def rebuild_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding (latest) change per station; equal timestamps carry identical rows."""
-    best = F.max(
-        F.struct(
-            F.col("changed_at"), F.col("change_kind"), F.col("station_name"), F.col("latitude"), F.col("longitude"), F.col("elevation_m")
-        )
-    ).alias("c")
-    return changes.groupBy("station").agg(best).select("station", "c.*")
+ATTRIBUTES = ["station_name", "latitude", "longitude", "elevation_m"]
+CHANGE = ["station", "changed_at", "change_kind", *ATTRIBUTES]
+CHANGES = (
+    "station string, changed_at timestamp_ntz, change_kind string, "
+    "station_name string, latitude double, longitude double, elevation_m double"
+)
+CURRENT = "station string, station_name string, latitude double, longitude double, elevation_m double, last_changed_at timestamp_ntz"
+HISTORY = (
+    "station string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "station_name string, latitude double, longitude double, elevation_m double"
+)
+#: Stations are dealt into so many partitions of their lasting tables.
+STATION_PARTS = 8
 
 
-def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert the change log onto the station list: the latest change per station decides."""
-    current = base.select("station", "station_name", "latitude", "longitude", "elevation_m").distinct()
-    last = latest_changes(changes)
-    merged = current.alias("b").join(last.alias("c"), "station", "full_outer")
-    changed = F.col("c.changed_at").isNotNull()
+def current_stations(changes: DataFrame) -> DataFrame:
+    """The state of every station after its latest change; a change without a time comes before all others."""
+    latest = F.max(F.struct("changed_at", "change_kind", *ATTRIBUTES)).alias("c")
+    last = changes.groupBy("station").agg(latest).where("c.change_kind <> 'delete'")
+    return last.select("station", *[f"c.{name}" for name in ATTRIBUTES], F.col("c.changed_at").alias("last_changed_at"))
 
-    def pick(name: str) -> Column:
-        return F.when(changed, F.col(f"c.{name}")).otherwise(F.col(f"b.{name}")).alias(name)
 
-    return merged.where(~changed | (F.col("c.change_kind") != "delete")).select(
-        "station",
-        pick("station_name"),
-        pick("latitude"),
-        pick("longitude"),
-        pick("elevation_m"),
-        F.col("c.changed_at").alias("last_changed_at"),
-    )
+def station_versions(changes: DataFrame) -> DataFrame:
+    """One row per version of a station, valid from its change until before the station's next one."""
+    following = F.lead("changed_at").over(Window.partitionBy("station").orderBy("changed_at"))
+    timed = changes.dropDuplicates(["station", "changed_at"]).withColumn("valid_to", following)
+    return timed.where("change_kind <> 'delete'").select("station", F.col("changed_at").alias("valid_from"), "valid_to", *ATTRIBUTES)
+
+
+def merge_changes(changes: DataFrame, folder: str, resolve: Callable[[DataFrame], DataFrame], listed: DataFrame | None = None) -> None:
+    """Adds the changes that the lasting table at ``folder`` doesn't know yet, and rebuilds it from all changes by ``resolve``.
+
+    Changes may come in any order and repeat. ``listed`` are stations as they were before any change; they count for
+    stations that the table hasn't seen before.
+    """
+    known = lasting.rows_so_far(changes.sparkSession, f"{folder}/received", CHANGES).select(*CHANGE)
+    new = changes.select(*CHANGE).subtract(known)
+    if listed is not None:
+        before = listed.select("station", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit("listed").alias("change_kind"), *ATTRIBUTES)
+        new = new.union(before.distinct().join(known.where("changed_at is null"), "station", "left_anti"))
+    batch = new.withColumn(lasting.BATCH, F.lit(uuid.uuid4().hex))
+    lasting.merge_batches(batch, None, folder, F.expr(f"pmod(xxhash64(station), {STATION_PARTS})"), resolve)
 
 
 def attributes_as_of(readings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -142,10 +159,24 @@ def rebuild_station_table(spark: SparkSession, data_dir: str, name: str = "weath
     return rebuild_table(spark, cleaned, name)
 
 
-def apply_station_changes(spark: SparkSession, data_dir: str, name: str = "weather_stations_current") -> DataFrame:
-    """Merges the change log into the catalog table of stations; deleted stations leave the table."""
-    merged = apply_changes(tables.stations(spark, data_dir), tables.station_changes(spark, data_dir))
-    return rebuild_table(spark, merged, name)
+def apply_station_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merges the station list and the change log into the table of current stations at ``table_dir``.
+
+    Changes of earlier runs stay in force; deleted stations leave the table. Without ``table_dir`` a new table is started.
+    """
+    folder = table_dir or storage.run_folder(spark, "current-stations")
+    merge_changes(tables.station_changes(spark, data_dir), folder, current_stations, tables.stations(spark, data_dir))
+    return lasting.current_rows(spark, folder, CURRENT)
+
+
+def station_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merges the change log into the history of stations at ``table_dir``: every version with its period of validity.
+
+    A change that arrives late splits the version it falls into. Without ``table_dir`` a new history is started.
+    """
+    folder = table_dir or storage.run_folder(spark, "station-history")
+    merge_changes(tables.station_changes(spark, data_dir), folder, station_versions)
+    return lasting.current_rows(spark, folder, HISTORY)
 
 
 def station_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +225,12 @@ FROM b FULL OUTER JOIN c ON b.station = c.station
 WHERE c.station IS NULL OR c.change_kind <> 'delete'
 """
 
+STATION_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM station_changes),
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY station ORDER BY changed_at) AS valid_to FROM c)
+SELECT station, changed_at AS valid_from, valid_to, station_name, latitude, longitude, elevation_m FROM v WHERE change_kind <> 'delete'
+"""
+
 STATION_ATTRIBUTES_AS_OF_SQL = """
 WITH p AS (SELECT DISTINCT station, obs_date FROM temperature_readings),
 m AS (SELECT p.station, p.obs_date, c.change_kind, c.station_name, c.latitude, c.longitude,

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.calendar import clock_seconds, days_in_year, month_of, year_of
-from meteoframe.functions.numeric import DEFAULT_SCALE, exact_mean, scaled_units
+from meteoframe.functions.numeric import exact_mean, exact_sum
 from meteoframe.functions.text import region_key
-from meteoframe.operators.aggregates import daily_stats, mean_from_units
+from meteoframe.operators.aggregates import daily_stats
 from meteoframe.operators.filters import in_years
 from meteoframe.operators.quantiles import exact_percentiles
 from meteoframe.operators.ranking import top_k_with_ties
@@ -25,31 +25,31 @@ from meteoframe.sources import tables
 NORMAL_YEARS = (1961, 1990)
 
 
-def daily_summary(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def daily_summary(readings: DataFrame) -> DataFrame:
     """Per station and day: min, max, mean, range and count of non-null temperatures."""
-    return daily_stats(readings, "air_temp", scale).select(
+    return daily_stats(readings, "air_temp").select(
         "station",
         "obs_date",
         "min_value",
         "max_value",
-        mean_from_units("sum_units", "n_readings", scale).alias("mean_value"),
+        (F.col("total") / F.col("n_readings")).alias("mean_value"),
         (F.col("max_value") - F.col("min_value")).alias("daily_range"),
         "n_readings",
     )
 
 
-def daily_means(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
-    return daily_stats(readings, "air_temp", scale).select(
-        "station", "obs_date", mean_from_units("sum_units", "n_readings", scale).alias("mean_value")
+def daily_means(readings: DataFrame) -> DataFrame:
+    return daily_stats(readings, "air_temp").select(
+        "station", "obs_date", (F.col("total") / F.col("n_readings")).alias("mean_value")
     )
 
 
-def monthly_means(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def monthly_means(readings: DataFrame) -> DataFrame:
     """Mean of non-null temperatures per station, year and month."""
     return (
         readings.where(F.col("air_temp").isNotNull())
         .groupBy("station", year_of("obs_date").alias("year"), month_of("obs_date").alias("month"))
-        .agg(exact_mean(F.col("air_temp"), scale).alias("mean_value"))
+        .agg(exact_mean(F.col("air_temp")).alias("mean_value"))
     )
 
 
@@ -106,12 +106,12 @@ def hottest_readings(readings: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year", "rank", "station", "obs_date", "obs_time", "air_temp")
 
 
-def warmest_stations(readings: DataFrame, k: int = 3, min_readings: int = 100, scale: int = DEFAULT_SCALE) -> DataFrame:
+def warmest_stations(readings: DataFrame, k: int = 3, min_readings: int = 100) -> DataFrame:
     """Stations with the ``k`` highest annual means per year (dense ranks), among busy station-years."""
     annual = (
         readings.where(F.col("air_temp").isNotNull())
         .groupBy(year_of("obs_date").alias("year"), "station")
-        .agg(exact_mean(F.col("air_temp"), scale).alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
+        .agg(exact_mean(F.col("air_temp")).alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
         .where(F.col("n_readings") >= min_readings)
     )
     order = Window.partitionBy("year").orderBy(F.desc("mean_value"))
@@ -186,7 +186,7 @@ def moving_average(readings: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def regional_rollup(readings: DataFrame, members: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def regional_rollup(readings: DataFrame, members: DataFrame) -> DataFrame:
     """Mean temperature per region, year and month with roll-up subtotals and a grand total.
 
     Readings are reduced to station-month sums before the join to the region lists, so a station
@@ -196,13 +196,13 @@ def regional_rollup(readings: DataFrame, members: DataFrame, scale: int = DEFAUL
     partial = (
         readings.where(F.col("air_temp").isNotNull())
         .groupBy("station", year_of("obs_date").alias("year"), month_of("obs_date").alias("month"))
-        .agg(F.sum(scaled_units(F.col("air_temp"), scale)).alias("u"), F.count(F.lit(1)).alias("n"))
+        .agg(exact_sum(F.col("air_temp")).alias("total"), F.count(F.lit(1)).alias("n"))
     )
     joined = partial.join(membership, "station", "inner")
     return (
         joined.rollup("region_key", "year", "month")
-        .agg(F.sum("u").alias("u"), F.sum("n").alias("n_readings"))
-        .select("region_key", "year", "month", mean_from_units("u", "n_readings", scale).alias("mean_value"), "n_readings")
+        .agg(exact_sum(F.col("total")).alias("total"), F.sum("n").alias("n_readings"))
+        .select("region_key", "year", "month", (F.col("total") / F.col("n_readings")).alias("mean_value"), "n_readings")
     )
 
 
@@ -234,12 +234,12 @@ def temperature_bins(readings: DataFrame) -> DataFrame:
     return binned.withColumn("share", F.col("n_readings") / F.sum("n_readings").over(decade))
 
 
-def warming_trend(readings: DataFrame, min_years: int = 10, scale: int = DEFAULT_SCALE) -> DataFrame:
+def warming_trend(readings: DataFrame, min_years: int = 10) -> DataFrame:
     """Least-squares slope (per decade) of annual means on year, and the fit at year 2000."""
     annual = (
         readings.where(F.col("air_temp").isNotNull())
         .groupBy("station", year_of("obs_date").alias("year"))
-        .agg(exact_mean(F.col("air_temp"), scale).alias("y"))
+        .agg(exact_mean(F.col("air_temp")).alias("y"))
         .withColumn("x", (F.col("year") - 2000).cast("double"))
     )
     fit = annual.groupBy("station").agg(
@@ -274,13 +274,13 @@ def quality_flags(temperature: DataFrame, precipitation: DataFrame) -> DataFrame
     )
 
 
-def temperature_with_precipitation(temperature: DataFrame, precipitation: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def temperature_with_precipitation(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Daily mean temperature beside daily total precipitation; days with only one side kept."""
-    t = daily_means(temperature, scale).withColumnRenamed("mean_value", "mean_temp")
+    t = daily_means(temperature).withColumnRenamed("mean_value", "mean_temp")
     p = (
         precipitation.where(F.col("precip_mm").isNotNull())
         .groupBy("station", "obs_date")
-        .agg((F.sum(scaled_units(F.col("precip_mm"), scale)) / F.lit(float(10**scale))).alias("total_precip"))
+        .agg(exact_sum(F.col("precip_mm")).alias("total_precip"))
     )
     return t.join(p, ["station", "obs_date"], "full_outer").select("station", "obs_date", "mean_temp", "total_precip")
 
@@ -299,7 +299,7 @@ def record_highs(readings: DataFrame) -> DataFrame:
     )
 
 
-def diurnal_cycle(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def diurnal_cycle(readings: DataFrame) -> DataFrame:
     """Mean temperature per station and hour of day (0-23) over the whole record."""
     hour = (clock_seconds("obs_time") / 3600).cast("int")
     return (
@@ -307,7 +307,7 @@ def diurnal_cycle(readings: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
         .withColumn("hour", hour)
         .where(F.col("hour").isNotNull())
         .groupBy("station", "hour")
-        .agg(exact_mean(F.col("air_temp"), scale).alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
+        .agg(exact_mean(F.col("air_temp")).alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
     )
 
 

@@ -16,6 +16,8 @@ from meteoframe.functions.calendar import CLOCK_PATTERN, clock_seconds, parse_is
 
 # A decimal with an optional sign and '.' as the separator.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same, with digits on both sides of the separator.
+STRICT_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Rejection reasons, in the order they are tested.
 REASONS = ["blank", "header", "short", "no_station", "bad_date", "bad_time", "bad_number"]
@@ -39,7 +41,7 @@ def trimmed_fields(line: Column) -> Column:
     return F.transform(F.split(cleaned_line(line), ";", -1), lambda x: F.trim(x))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, number_pattern: str = NUMBER_PATTERN) -> DataFrame:
     """Add ``f1..f5`` (trimmed fields), ``n_fields`` and ``reason`` (null for a good line)."""
     cleaned = cleaned_line(F.col("line"))
     fields = trimmed_fields(F.col("line"))
@@ -53,7 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("f1") == "", "no_station")
         .when(parse_iso_date(F.col("f2")).isNull(), "bad_date")
         .when(~F.col("f3").rlike(CLOCK_PATTERN), "bad_time")
-        .when(~F.col("f4").rlike(NUMBER_PATTERN), "bad_number")
+        .when(~F.col("f4").rlike(number_pattern), "bad_number")
     )
     return parsed.withColumn("reason", reason).drop("_clean", "_fields")
 

@@ -32,6 +32,15 @@ PRECIPITATION_READINGS = T.StructType(
     ]
 )
 
+PRECIPITATION_JOURNAL = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("obs_date", T.DateType()),
+        T.StructField("precip_mm", T.DoubleType()),
+        T.StructField("keyed_at", T.TimestampNTZType()),
+    ]
+)
+
 WEATHER_STATIONS = T.StructType(
     [
         T.StructField("station", T.StringType()),
@@ -85,6 +94,7 @@ FORECAST_TARGETS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "temperature_readings": TEMPERATURE_READINGS,
     "precipitation_readings": PRECIPITATION_READINGS,
+    "precipitation_journal": PRECIPITATION_JOURNAL,
     "weather_stations": WEATHER_STATIONS,
     "region_members": REGION_MEMBERS,
     "station_changes": STATION_CHANGES,
@@ -110,6 +120,10 @@ def precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "precipitation_readings")
 
 
+def precipitation_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "precipitation_journal")
+
+
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "weather_stations")
 

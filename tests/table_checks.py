@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "temperature_readings",
     "precipitation_readings",
+    "precipitation_journal",
     "weather_stations",
     "region_members",
     "station_changes",

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import exact_mean, exact_sum
 from meteoframe.operators.aggregates import daily_totals
 from meteoframe.plans.precipitation import extreme_days
+from meteoframe.plans.summaries import daily_summary
 
 
 def test_sum_is_exact_and_order_independent(spark):
@@ -47,4 +49,21 @@ def test_days_near_a_threshold(spark):
     rows = spark.createDataFrame(days, "station string, precip_mm double").withColumn("obs_date", F.lit("2001-05-01").cast("date"))
     stations = spark.createDataFrame([(s, s) for s, _ in days], "station string, station_name string")
     assert [row.station for row in extreme_days(rows, stations).collect()] == ["b"]
-    assert daily_totals(rows, "precip_mm").where("total_units <= 0").count() == 0
+    assert daily_totals(rows, "precip_mm").where("total <= 0").count() == 0
+
+
+def test_fill_values_give_a_result(spark):
+    """Values far beyond any measurement, as archives use for gaps, neither end the job nor touch other days."""
+    fill = 9.96921e36
+    days = [("2001-05-01", v) for v in (0.1, 0.2, fill)] + [("2001-05-02", v) for v in (0.1, 0.2, None)]
+    rows = spark.createDataFrame(days, "day string, air_temp double").selectExpr("'a' AS station", "cast(day AS date) AS obs_date", "air_temp")
+    found = [(r.mean_value, r.max_value) for r in daily_summary(rows).orderBy("obs_date").collect()]
+    assert found == [(pytest.approx(fill / 3), fill), (0.15, 0.2)]
+    totals = daily_totals(rows, "air_temp").orderBy("obs_date").collect()
+    assert [r.total for r in totals] == [pytest.approx(fill), 0.3]
+
+
+def test_threshold_may_have_a_fraction(spark):
+    rows = spark.createDataFrame([("a", 50.4), ("b", 50.5)], "station string, precip_mm double").withColumn("obs_date", F.lit("2001-05-01").cast("date"))
+    stations = spark.createDataFrame([("a", "a"), ("b", "b")], "station string, station_name string")
+    assert [row.station for row in extreme_days(rows, stations, 50.5).collect()] == ["b"]

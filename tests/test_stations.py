@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_dir, duck
@@ -14,6 +16,7 @@ NAMES = [
     "ingest_region_members",
     "rebuild_station_table",
     "apply_station_changes",
+    "station_history",
     "station_attributes_as_of",
     "nearest_station_neighbours",
     "readings_with_coordinates",
@@ -89,3 +92,33 @@ def test_first_cubes_follow_density(spark):
     # Made-up points on the unit sphere: the same small area with a few and with thousands of stations.
     points = lambda n: spark.range(n).select(*[(F.lit(v) + F.col("id") * 1e-7).alias(c) for c, v in (("x", 0.61), ("y", 0.61), ("z", 0.51))])
     assert first_cube_km(points(4000), 3) < first_cube_km(points(10), 3) / 10
+
+
+def test_changes_in_any_order_give_one_history(spark, tmp_path):
+    # Made-up changes: a late one falls into a version, another station is deleted and comes back.
+    def change(station, day, kind, name):
+        return (station, datetime(2001, 5, day), kind, name, None, 2.0, None)
+
+    first = [change("a", 1, "insert", "A1"), change("a", 9, "update", "A9"), change("b", 2, "insert", "B2"), change("b", 4, "delete", None)]
+    second = [change("a", 5, "update", "A5"), change("b", 6, "insert", "B6"), change("a", 9, "update", "A9")]
+    want = [("a", 1, 5, "A1"), ("a", 5, 9, "A5"), ("a", 9, None, "A9"), ("b", 2, 4, "B2"), ("b", 6, None, "B6")]
+    listed = spark.createDataFrame([("a", "A0", 1.0, 2.0, None), ("c", "C0", 1.0, 2.0, None)], "station string, station_name string, latitude double, longitude double, elevation_m double")
+    for number, logs in enumerate([(first, second), (second, first, second)]):
+        for log in logs:
+            changes = spark.createDataFrame(log, st.CHANGES)
+            st.merge_changes(changes, f"{tmp_path}/history{number}", st.station_versions)
+            st.merge_changes(changes, f"{tmp_path}/current{number}", st.current_stations, listed)
+        history = spark.read.parquet(f"{tmp_path}/history{number}/current").collect()
+        assert sorted((r.station, r.valid_from.day, r.valid_to and r.valid_to.day, r.station_name) for r in history) == want
+        current = spark.read.parquet(f"{tmp_path}/current{number}/current").collect()
+        assert {(r.station, r.station_name, r.last_changed_at and r.last_changed_at.day) for r in current} == {("a", "A9", 9), ("b", "B6", 6), ("c", "C0", None)}
+
+
+def test_deleted_stations_leave_the_table(spark, tmp_path):
+    gone = [("a", datetime(2001, 5, 2), "delete", None, None, None, None)]
+    listed = spark.createDataFrame([("a", "A0", 1.0, 2.0, None)], "station string, station_name string, latitude double, longitude double, elevation_m double")
+    counts = []
+    for log in ([], gone, []):
+        st.merge_changes(spark.createDataFrame(log, st.CHANGES), str(tmp_path), st.current_stations, listed)
+        counts.append(spark.read.schema(st.CURRENT).parquet(f"{tmp_path}/current").count())
+    assert counts == [1, 0, 0]
