@@ -32,3 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new folder path, unique to this run, under the shared root."""
     return f"{shared_root(spark)}/meteoframe-runs/{job_name}-{uuid.uuid4().hex[:12]}"
+
+
+def unique_folder(parent: str, name: str) -> str:
+    """A new folder path below ``parent``."""
+    return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
