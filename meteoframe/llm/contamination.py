@@ -28,6 +28,10 @@ SEED_WINDOW = 3
 MATCH, MISMATCH, GAP = 1, -1, -1
 #: Share of the best possible score from which a document holds the item.
 MIN_SCORE = 0.4
+#: A few equal words are a common phrase, so at least so many have to match, or all of a shorter item.
+FEWEST_WORDS = 6
+#: So many matching words are a quotation, whatever share of a long item they are.
+QUOTED_WORDS = 50
 #: Characters of benchmark text that are looked for in one pass over the documents.
 PASS_CHARS = 2_000_000
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -116,6 +120,11 @@ class Benchmark:
                 best = max(best, (score / (MATCH * length), max(low, low + end - length), low + end))
             yield item, *best
 
+    def holds(self, item: int, score: float, min_score: float) -> bool:
+        """Whether a passage with this share of the best possible score counts as the item."""
+        matched, length = round(score * len(self.items[item])), len(self.items[item])
+        return matched >= QUOTED_WORDS or score >= min_score and matched >= min(FEWEST_WORDS, length)
+
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """The best Smith-Waterman score of any part of ``item`` against any part of ``text``, and where it ends in the text."""
@@ -135,7 +144,8 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``first_word`` and ``end_word`` of each benchmark item in each document.
 
-    ``score`` is the alignment's share of the item's best possible score. Items with fewer than four words and null texts
+    ``score`` is the alignment's share of the item's best possible score. It has to reach ``min_score`` with at least
+    ``FEWEST_WORDS`` matching words, net of edits, or ``QUOTED_WORDS`` of them have to match. Items with fewer than four words and null texts
     match nothing; items that occur twice in the benchmark are reported twice. A benchmark above ``PASS_CHARS`` is
     looked for in several passes, each with a part of it, as each task holds the items in memory.
     """
@@ -176,7 +186,7 @@ def _find_part(docs: DataFrame, items: list[tuple[object, str]], id_type: str, m
                 (doc, *found)
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for found in known.alignments(text)
-                if found[1] >= min_score
+                if known.holds(found[0], found[1], min_score)
             ]
             if rows:
                 yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))), schema=pa.schema([("doc_id", pa.int64()), ("item", pa.int32()), ("score", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))

@@ -200,6 +200,37 @@ def test_lone_copy_with_every_sixth_word_replaced_is_found(spark):
     assert [(row["doc_id"], row["item_id"]) for row in found] == [(1, 7)] and 0.6 < found[0]["score"] < 0.7
 
 
+def test_common_phrase_is_no_item_and_long_quotation_is(spark):
+    # Made-up texts: a bakery that shares four words with a short question, and 75 words of a long item.
+    long_item = [f"word{k}" for k in range(200)]
+    docs = [(1, "our bakery knows what is the capital of good bread: flour"), (2, "see " + " ".join(long_item[60:135]) + " end"),
+            (3, "he asked what is the capital of the country called france today and left")]
+    items = [(7, "what is the capital of the country called france today"), (8, " ".join(long_item)), (9, "good bread flour and salt")]
+    found = contamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(2, 8), (3, 7)}
+
+
+def test_search_finds_what_aligning_all_pairs_finds(spark):
+    """Copies of items with a fifth of the words replaced, left out or doubled."""
+    rng = random.Random(6)
+    items = [[rng.choice(WORDS) + str(rng.randint(1, 9)) for _ in range(rng.randint(15, 60))] for _ in range(60)]
+    edit = lambda word: rng.choice([["other"], [], [word, word]]) if rng.random() < 0.2 else [word]
+    texts = [[*sentence(rng, 30).split(), *[w for word in item for w in edit(word)], *sentence(rng, 30).split()] for item in items]
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)]
+    found = contamination.find_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    )
+    known = contamination.Benchmark([(k, " ".join(item)) for k, item in enumerate(items)])
+    wanted = set()
+    for doc, text in rows:
+        for item, words in enumerate(known.items):
+            score = contamination.align(words, known.number(text))[0] / len(words)
+            if known.holds(item, score, contamination.MIN_SCORE):
+                wanted.add((doc, item))
+    got = {(row["doc_id"], row["item_id"]) for row in found.collect()}
+    assert len(wanted) > 50 and got <= wanted and len(got) >= 0.9 * len(wanted)
+
+
 def test_alignment_equals_the_full_matrix():
     rng = random.Random(2)
     for _ in range(50):
