@@ -370,14 +370,79 @@ def test_url_rules_and_templates(spark):
     }
 
 
-def test_templates_with_unwanted_pages_are_rejected(spark):
-    # Item pages under /shop are known to be unwanted on one path only; their template covers the others.
-    rules = [(f"h.com/shop/{k}", "block") for k in range(60)] + [(f"h.com/news/{k}", "allow") for k in range(60)]
-    pages = [f"http://h.com/{part}/{k}" for part in ("shop", "news") for k in range(0, 100)]
-    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
-    found = urls.judge_urls(rows, [r for r in rules if r[0][-1] in "05"]).where("rule is null").groupBy("template", "verdict").count().collect()
-    assert {(row["template"], row["verdict"]) for row in found} >= {("/news/*", "allow")}
-    assert ("/news/*", "block") not in {(row["template"], row["verdict"]) for row in found}
+def plain_templates(pages: list[tuple[str, bool | None]], overall: float) -> dict[str, tuple[str, float]]:
+    """Template and purity of each path of one host, by splitting lists of pages."""
+    found = {}
+    share = lambda group, above: (sum(u for _, u in group) + urls.SMOOTHING * above) / (len(group) + urls.SMOOTHING)
+    mean = lambda group: sum(u for _, u in group) / len(group)
+    labels = lambda pages: [(p, u) for p, u in pages if u is not None]
+
+    def split(node, template, purity, level):
+        if len(node) < urls.MIN_PAGES:
+            for path, _ in node:
+                found[path] = (template + "/*" * (len(path.split("/")) - 1 - level), purity)
+            return
+        segment = lambda path: (path.split("/")[1:] + [""])[level]
+        counts = Counter(segment(path) for path, _ in node)
+        named = lambda s: s if s == "" or counts[s] >= max(urls.MIN_PAGES, urls.MIN_SHARE * len(node)) else "*"
+        branches = {}
+        for path, unwanted in node:
+            branches.setdefault(named(segment(path)), []).append((path, unwanted))
+        groups = []
+        for name in sorted((b for b in branches if labels(branches[b])), key=lambda b: (mean(labels(branches[b])), b)):
+            new = labels(branches[name])
+            if groups:
+                names, so_far = groups[-1]
+                pooled = (sum(u for _, u in new + so_far) + 1) / (len(new + so_far) + 2)
+                if mean(new) - mean(so_far) <= urls.DIFFERENT * (pooled * (1 - pooled) * (1 / len(new) + 1 / len(so_far))) ** 0.5:
+                    groups[-1] = (names + [name], so_far + new)
+                    continue
+            groups.append(([name], new))
+        purities = {name: share(group, purity) for names, group in groups for name in names} if len(groups) > 1 else {}
+        for name, below in branches.items():
+            if name == "":
+                found.update({path: (template, purities.get(name, purity)) for path, _ in below})
+            else:
+                split(below, f"{template}/{name}", purities.get(name, purity), level + 1)
+
+    split(pages, "", share(labels(pages), overall), 0)
+    return found
+
+
+def test_templates_match_a_plain_tree(spark):
+    # Made-up hosts with paths of up to five levels; one branch is unwanted and some pages have no label.
+    rng = random.Random(11)
+    hosts = {}
+    for host in ("a.com", "b.com", "small.com"):
+        pages = hosts.setdefault(host, [])
+        for _ in range(4 if host == "small.com" else 500):
+            path = [rng.choice(["shop", "news", "tag"])]
+            while len(path) < 5 and rng.random() < 0.7:
+                path.append(rng.choice(["x", "y", str(rng.randint(0, 400))]))
+            bad = path[0] == "shop" or rng.random() < 0.1
+            pages.append(("/" + "/".join(path), bad if rng.random() < 0.6 else None))
+        pages += [("/one/page/many/times/over", None)] * 30 * (host == "a.com")
+    labels = [u for pages in hosts.values() for _, u in pages if u is not None]
+    rows = [(host, path, unwanted) for host, pages in hosts.items() for path, unwanted in pages]
+    found = urls.with_templates(spark.createDataFrame(rows, "host string, path string, unwanted boolean")).collect()
+    assert len(found) == len(rows)
+    want = {host: plain_templates(pages, sum(labels) / len(labels)) for host, pages in hosts.items()}
+    for row in found:
+        template, purity = want[row["host"]][row["path"]]
+        assert (row["template"], row["purity"]) == (template, pytest.approx(purity)), row
+    assert {row["purity"] >= urls.REJECT_SHARE for row in found} == {True, False}
+
+
+def test_a_branch_is_compared_with_its_whole_group(spark):
+    # Eleven made-up branches with 40 pages each, of which none to all are unwanted, in small steps.
+    rows = [(f"http://h.com/{chr(97 + k)}/{i}", i < 4 * k) for k in range(11) for i in range(40)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, unwanted boolean")
+    found = {row["template"]: row["verdict"] for row in urls.judge_urls(pages).collect()}
+    assert found["/a/*"] == "allow" and found["/f/*"] == "allow" and found["/k/*"] == "block"
+
+
+def test_no_pages_have_no_verdicts(spark):
+    assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, host int")).collect() == []
 
 
 def test_labelled_texts_decide_templates(spark):
