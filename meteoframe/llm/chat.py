@@ -7,7 +7,7 @@ from the output exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, BODY, NEXT, END = "<|im_start|>", "\n", "<|im_next|>", "<|im_end|>\n"
@@ -41,46 +41,24 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     Turns are sorted by ``turn``, then role, then text; repeated rows stay. Null roles and texts count as empty,
     a null ``turn`` comes first, and rows with a null ``conv_id`` make up one conversation.
     """
-    turn = F.struct(
-        F.col("turn"),
-        F.coalesce(F.col("role"), F.lit("")).alias("role"),
-        F.coalesce(F.col("text"), F.lit("")).alias("text"),
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    placed = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
+        "conv_id", "role", escape(F.col("text")).alias("text"), F.row_number().over(in_order).alias("at"), F.lag("role").over(in_order).alias("before")
     )
-    sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # What precedes each text: nothing new, a separator within a message, or the change to another role.
-    follows = lambda t, i: (i > 0) & (F.get("turns", i - 1)["role"] == t["role"])
-    opening = lambda t, i: F.when(follows(t, i), F.lit(NEXT)).otherwise(
-        F.concat(F.when(i > 0, F.lit(END)).otherwise(""), F.lit(START), escape_role(t["role"]), F.lit(BODY))
+    # What precedes each text: the start, a separator within a message, or the change to another role.
+    message = F.concat(F.lit(START), escape_role(F.col("role")), F.lit(BODY))
+    opening = F.when(F.col("before").isNull(), message).when(F.col("before") == F.col("role"), F.lit(NEXT)).otherwise(F.concat(F.lit(END), message))
+    so_far = Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    opened = placed.withColumn("opening", opening).withColumn("length", F.char_length("text"))
+    part = F.struct(
+        "at", "opening", "text", (F.col("role") == loss_role).alias("loss"), "length",
+        (F.sum(F.char_length("opening") + F.col("length")).over(so_far) - F.col("length")).cast("int").alias("start"),
     )
-    parts = sorted_turns.select(
-        "conv_id",
-        F.transform(
-            "turns",
-            lambda t, i: F.struct(
-                opening(t, i).alias("opening"), escape(t["text"]).alias("text"), (t["role"] == loss_role).alias("loss")
-            ),
-        ).alias("parts"),
-    )
-    spans = F.aggregate(
-        "parts",
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,length:int,loss:boolean>>)").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.char_length(p["opening"]) + F.char_length(p["text"])).alias("at"),
-            F.array_append(
-                done["spans"],
-                F.struct(
-                    (done["at"] + F.char_length(p["opening"])).alias("start"),
-                    F.char_length(p["text"]).alias("length"),
-                    p["loss"].alias("loss"),
-                ),
-            ).alias("spans"),
-        ),
-        lambda done: F.transform(
-            F.filter(done["spans"], lambda s: s["loss"]), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))
-        ),
-    )
-    text = F.concat(F.array_join(F.transform("parts", lambda p: F.concat(p["opening"], p["text"])), ""), F.lit(END))
-    return parts.select("conv_id", text.alias("formatted"), spans.alias("loss_spans"))
+    parts = opened.select("conv_id", part.alias("part")).groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    formatted = F.concat(F.array_join(F.transform("parts", lambda p: F.concat(p["opening"], p["text"])), ""), F.lit(END))
+    spans = F.transform(F.filter("parts", lambda p: p["loss"]), lambda p: F.struct(p["start"].alias("start"), p["length"].alias("length")))
+    return parts.select("conv_id", formatted.alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -99,9 +77,13 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped, in order."""
-    return F.array_join(
-        F.transform(spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"]))), ""
-    )
+    # With four bytes for each character, a span is cut out without counting characters from the start. The mark that is
+    # put before it tells the byte order, so that the same character at the start of a text stays.
+    mark = F.unhex(F.lit("0000FEFF"))
+    cut = lambda wide, s: F.decode(F.concat(mark, F.substr(wide, s["start"] * 4 + 1, s["length"] * 4)), "UTF-32")
+    joined = lambda wide: F.array_join(F.transform(spans, lambda s: unescape(cut(wide, s))), "")
+    # As an array's element, the conversation is encoded once and not for every span.
+    return F.get(F.transform(F.array(F.encode(formatted, "UTF-32")), joined), F.lit(0))
 
 
 def conversation_digest(turns: DataFrame) -> DataFrame:

@@ -321,14 +321,15 @@ def test_token_counts_for_every_limit(docs, texts, none):
 
 
 def test_chat_is_read_back_exactly(spark):
-    # Made-up turns with control strings, backslashes, nulls, a repeated row and equal roles in a row.
+    # Made-up turns with control strings, backslashes, nulls, a repeated row, equal roles in a row and a long conversation.
     turns = [
         (1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "\\<\\|<|im_next|>\\\\"), (1, 2, "assistant", "<"),
         (1, 3, "a\nb<\\n", "|im_start|>"), (1, 4, None, None), (2, 0, "assistant", "x"), (2, 0, "assistant", "x"), (3, None, "user", ""),
+        *[(4, k, ["user", "assistant"][k // 2 % 2], f"\ufeff\U0001f600é<|{k}|>") for k in range(3000)],
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     found = {row["conv_id"]: row for row in chat.conversation_digest(table).collect()}
-    for conv in (1, 2, 3):
+    for conv in (1, 2, 3, 4):
         own = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         said = "".join(text for role, text in own if role == "assistant")
         row = found[conv]
