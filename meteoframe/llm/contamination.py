@@ -204,6 +204,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item, unchanged.
+
+    Rows without ``doc_id`` all stay, and rows that share a ``doc_id`` go if one of them holds an item.
+    """
     found = stored(find_items(docs, benchmark).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -192,10 +192,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     )
     # In order of hash and place, a line stays if the one before has another hash. Lines to drop everywhere are put
     # in once more, before all places.
-    marked = docs.join(gone.withColumnRenamed("doc_id", "gone_from"), F.col("doc_id") == F.col("gone_from"), "left").select(
+    gone = gone.withColumnRenamed("doc_id", "gone_from")
+    marked = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left").select(
         F.struct(*[docs[name] for name in docs.columns]).alias("doc"),
         F.split(docs["text"], "\n").alias("lines"),
-        F.coalesce("gone", F.array().cast("array<bigint>")).alias("gone"),
+        F.coalesce(gone["gone"], F.array().cast("array<bigint>")).alias("gone"),
     )
     entry = lambda key, at: F.struct(key.alias("hash"), at.cast("int").alias("at"))
     ordered = marked.withColumn(

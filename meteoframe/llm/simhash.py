@@ -152,7 +152,10 @@ def documents_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of each group of near-copies."""
+    """``docs`` with one document, the smallest ``doc_id``, of each group of near-copies.
+
+    Rows without ``doc_id`` all stay, and rows with the same ``doc_id`` are treated alike.
+    """
     groups = near_copy_groups(docs, shingle_words, max_distance)
     copies = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -460,3 +460,9 @@ def test_labelled_texts_decide_templates(spark):
     assert {row["page_id"]: row["unwanted"] for row in labelled.collect()} == {k: k < 80 if k % 2 else None for k in range(161)}
     found = urls.judge_urls(labelled, [("h.com/shop/7", "allow")]).where("rule is null").groupBy("template", "verdict").count()
     assert {tuple(row) for row in found.collect()} == {("/shop/*", "block", 70), ("/news/*", "allow", 80)}
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "a line\nb", "x", 1, 2), (2, "a line\nc", "y", 3, 4)], "doc_id long, text string, gone string, gone_from int, hash int")
+    found = {tuple(row) for row in lines.drop_repeated_lines(rows).collect()}
+    assert found == {(1, "a line\nb", "x", 1, 2, 0), (2, "c", "y", 3, 4, 1)}
