@@ -48,7 +48,7 @@ def closest_neighbours(radius_km: float, period: int, readings: pa.Table) -> pa.
     bands = np.floor(latitude / band_height)[names]
     found = np.zeros(len(order), dtype=np.int64), np.full(len(order), np.inf)
     for band in np.unique(bands):
-        # Stations beyond the next band are too far north or south. Sorted by time within each station's block of columns.
+        # Stations beyond the next band are too far north or south.
         others = np.flatnonzero((np.abs(bands - band) <= 1) & ~again)
         here = np.flatnonzero((bands == band) & wanted)
         starts = np.searchsorted(seconds[others], seconds[here] - HOUR)

@@ -90,3 +90,15 @@ def test_faulty_reading_is_suspect_and_its_neighbours_are_not(spark):
     rows = [(s, dt.date(2001, 5, day), time, v) for s, (day, time, v) in at.items()]
     found = neighbour_check.compared_with_neighbours(spark.createDataFrame(rows * 2, READINGS), stations).collect()
     assert {(r.station, r.n_stations, r.closest_diff, r.suspect) for r in found} == {("a", 2, 24.0, True), ("b", 1, 25.0, False), ("c", 1, 24.0, False)}
+
+
+def test_neighbour_check_moves_each_reading_once(spark):
+    # Pairs of readings grow with the square of a network's density, so only the station list is joined.
+    # Made-up readings on both sides of the border between two periods, and one given twice.
+    border = dt.date(1970, 1, 1) + dt.timedelta(seconds=400 * neighbour_check.PERIOD)
+    stations = spark.createDataFrame([("a", 60.0, 15.0), ("b", 60.5, 15.0)], "station string, latitude double, longitude double")
+    rows = [("a", border - dt.timedelta(days=1), "23:30:00", 1.0), ("b", border, "00:30:00", 3.0), ("b", border, "00:30:00", 3.0)]
+    found = neighbour_check.compared_with_neighbours(spark.createDataFrame(rows, READINGS), stations)
+    assert {(r.station, r.n_stations, r.closest_diff) for r in found.collect()} == {("a", 1, 2.0), ("b", 1, 2.0)} and found.count() == 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 1
