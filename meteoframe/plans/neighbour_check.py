@@ -80,6 +80,7 @@ def compared_with_neighbours(readings: DataFrame, stations: DataFrame, radius_km
     """
     places = stations.where("latitude is not null and longitude is not null").select("station", "latitude", "longitude").distinct()
     timed = readings.where("air_temp is not null and obs_time is not null").select(*READING).join(places, "station")
+    timed = timed.withColumn("air_temp", F.col("air_temp") + 0.0)  # one zero only, not also a negative one
     timed = timed.withColumn("second", (date_seconds_micros("obs_date", clock_seconds("obs_time")) / 1_000_000).cast("long"))
     periods = F.sequence(F.floor((F.col("second") - HOUR) / PERIOD), F.floor((F.col("second") + HOUR) / PERIOD))
     around = timed.where("second is not null").withColumn("period", F.explode(periods))
