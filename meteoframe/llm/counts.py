@@ -21,7 +21,7 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(0).to_pylist())]
+            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["n_tokens"])
 
     return docs.select("text").mapInArrow(encode, "n_tokens long")

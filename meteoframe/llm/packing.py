@@ -46,7 +46,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
         encoder, end, width = word_encoder(tokenizer), END_ID.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             docs_, numbers, parts = [], [], []
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids += end
                 for number, at in enumerate(range(0, len(ids), width)):
                     docs_.append(doc), numbers.append(number), parts.append(ids[at : at + width])

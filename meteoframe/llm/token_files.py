@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, sequence_len
             pa.ipc.new_file(index_sink, index) as index_file,
         ):
             for batch in batches:
-                texts = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
+                texts = [ids + end for ids in encoder.encode(batch.column(1))]
                 lengths = np.array([len(ids) // 4 for ids in texts], dtype=np.int64)
                 starts = start + np.cumsum(lengths) - lengths
                 index_file.write_batch(pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts), pa.array(lengths)], schema=index))

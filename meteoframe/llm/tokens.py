@@ -1,30 +1,33 @@
 """Token ids of whole texts, for use inside Spark tasks.
 
 No pre-token of a tokenizer with white-space splitting spans a blank, so the ids of a text are the ids
-of its blank-separated words in order. Words repeat, so each Python worker keeps the ids of those it has
-seen and hands only new ones to the ``tokenizers`` library.
+of its blank-separated words in order. Arrow splits the texts, numbers their different words and puts the ids of these in
+place of the words. Most words are letters with punctuation marks behind them. Such runs repeat, so each Python worker
+keeps the ids of those it has seen and hands only new ones to the ``tokenizers`` library.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
-
-#: A worker sets its word cache aside beyond so many words and takes back what still occurs (about 200 MB in all).
-CACHED_WORDS = 300_000
-#: Texts whose words are held at once.
-TEXTS_AT_ONCE = 256
-LONGEST_CACHED_WORD = 64
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: A worker sets its cache of runs aside beyond so many and takes back what still occurs (about 200 MB in all).
+CACHED_RUNS = 300_000
+#: Bytes of the texts whose words are held at once; a longer text is held alone.
+BYTES_AT_ONCE = 8 << 20
+LONGEST_CACHED_RUN = 64
 END_OF_TEXT = "<|endoftext|>"
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Letters that lower-casing and composition treat one by one, and marks that never join a letter.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+BOTH_CASES = LETTERS + LETTERS.upper().replace("SS", "")
 MARKS = "!#$%&*.,:;?"
-PLAIN_WORD = re.compile(f"([{LETTERS}{LETTERS.upper().replace('SS', '')}]+)([{re.escape(MARKS)}]*)")
+PLAIN_WORD = f"^[{BOTH_CASES}]+[{MARKS}]*$"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -43,71 +46,75 @@ class WordEncoder:
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._id_bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
-        self._ids: dict[bytes, bytes] = {}
-        self._runs: dict[str, bytes] = {}
-        self._old_ids: dict[bytes, bytes] = {}
+        self._ids: dict[str, bytes] = {}
+        self._old_ids: dict[str, bytes] = {}
         # What the byte-level step makes of each letter, and whether it leaves a run of letters whole.
         split = lambda text: self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(text))
         self._bytes = {ord(c): split(c)[0][0] for c in LETTERS}
-        whole = [run for run, _ in split(LETTERS.upper().replace("SS", "ß") + MARKS)] == [LETTERS.translate(self._bytes), MARKS]
-        self._plain = PLAIN_WORD.fullmatch if whole else lambda _: None
+        self._runs_stay_whole = [run for run, _ in split(BOTH_CASES[len(LETTERS) :] + "ß" + MARKS)] == [
+            (BOTH_CASES[len(LETTERS) :].lower() + "ß").translate(self._bytes), MARKS,
+        ]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens at its ends; null is encoded as the empty text."""
-        texts, found = list(texts), []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            found += self._encode_block(texts[at : at + TEXTS_AT_ONCE])
-        return found
-
-    def _encode_block(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._words(text or "") for text in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._old_ids, self._ids, self._runs = self._ids, {}, {}
-        new = set().union(*split) - self._ids.keys()
-        seen = new & self._old_ids.keys()
-        self._ids.update(zip(seen, map(self._old_ids.__getitem__, seen)))
-        new -= seen
-        extra = self._learn(new)
-        found = self._ids if not extra else {**extra, **{w: self._ids[w] for ws in split for w in ws if w not in extra}}
-        return [b"".join(map(found.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
-        # Lower-casing A-Z early shares more words. It could change the result only next to combining
-        # marks (lead bytes CC and CD), which compose before lower-casing, or inside special tokens.
-        if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
-            data = data.lower()
-        return data.split()
-
-    def _learn(self, new: set[bytes]) -> dict[bytes, bytes]:
-        """Adds the ids of new words; returns those too long to keep."""
-        ids, extra, other = self._ids, {}, []
-        for word in new:
-            text = word.decode()
-            if parts := self._plain(text):
-                stem, marks = parts.groups()
-                found = self._run(stem.lower()) + (self._run(marks) if marks else b"")
-                (ids if len(word) <= LONGEST_CACHED_WORD else extra)[word] = found
-            else:
-                other.append(word)
-        for word, found in zip(other, self._encode_words(other)):
-            (ids if len(word) <= LONGEST_CACHED_WORD else extra)[word] = found
-        return extra
-
-    def _run(self, run: str) -> bytes:
-        """Ids of one pre-token in lower case; the model's merges are all that is left to apply."""
-        if (found := self._runs.get(run)) is None:
-            found = b"".join([self._id_bytes[t.id] for t in self._model.tokenize(run.translate(self._bytes))])
-            if len(run) <= LONGEST_CACHED_WORD:
-                self._runs[run] = found
+        if not isinstance(texts, pa.Array):
+            texts = pa.array([(text or "").encode("utf-8", "replace") for text in texts], pa.large_binary())
+        texts, found, at = texts.cast(pa.large_string()).fill_null(""), [], 0
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        while at < len(texts):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+            found += self._encode_block(texts[at:end])
+            at = end
         return found
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_block(self, texts: pa.LargeStringArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        _, ends, data = ids.buffers()
+        words_before = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+        bounds = np.frombuffer(ends, np.int64)[words_before].tolist()
+        data = memoryview(data or b"")
+        return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each word: of its letters and of the marks behind them, or of the whole word if it has another form."""
+        plain = pc.and_(pc.match_substring_regex(words, PLAIN_WORD), self._runs_stay_whole)
+        others, plain_words = pc.if_else(plain, "", words), pc.if_else(plain, words, "")
+        letters = pc.utf8_lower(pc.utf8_rtrim(plain_words, MARKS))
+        parts = [
+            self._cached(letters, self._encode_runs),
+            self._cached(pc.utf8_ltrim(plain_words, BOTH_CASES), self._encode_runs),
+            self._cached(others, self._encode_words),
+        ]
+        return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+
+    def _cached(self, runs: pa.LargeStringArray, encode: Callable[[list[str]], list[bytes]]) -> pa.LargeBinaryArray:
+        """The ids of each run, from the cache or by ``encode``."""
+        numbered = runs.dictionary_encode()
+        different = numbered.dictionary.to_pylist()
+        if len(self._ids) > CACHED_RUNS:
+            self._old_ids, self._ids = self._ids, {}
+        ids = [*map(self._ids.get, different)]
+        missing = [i for i, found in enumerate(ids) if found is None]
+        for i in missing:
+            ids[i] = self._old_ids.get(different[i])
+        new = [i for i in missing if ids[i] is None]
+        for i, found in zip(new, encode([different[i] for i in new])):
+            ids[i] = found
+        self._ids.update((different[i], ids[i]) for i in missing if len(different[i]) <= LONGEST_CACHED_RUN)
+        return pa.array(ids, pa.large_binary()).take(numbered.indices)
+
+    def _encode_runs(self, runs: list[str]) -> list[bytes]:
+        """Ids of pre-tokens in lower case; the model's merges are all that is left to apply."""
+        tokenize, id_bytes, letters = self._model.tokenize, self._id_bytes, self._bytes
+        return [b"".join([id_bytes[token.id] for token in tokenize(run.translate(letters))]) for run in runs]
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         """One call for all words, with a special token between them; words that hold one are encoded alone."""
-        if not words:
+        if not texts:
             return []
-        texts = [w.decode() for w in words]
         alone = {i for i, t in enumerate(texts) if "<|" in t}
         joined = END_OF_TEXT.join("" if i in alone else t for i, t in enumerate(texts))
         ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")

@@ -10,12 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteoframe.llm import chat, contamination, counts, language, lines, packing, quality, simhash, token_files, urls
+from meteoframe.llm import chat, contamination, counts, language, lines, packing, quality, simhash, token_files, tokens, urls
 from meteoframe.llm.components import connected_components
 from meteoframe.llm.tokens import tokenizer_path, word_encoder
 
@@ -60,6 +61,15 @@ def test_cached_encoding_equals_the_tokenizer(texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids_of(row[1]) for row in texts]
 
 
+def test_arrow_texts_are_encoded_in_blocks_with_a_small_cache(texts, monkeypatch):
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 200)
+    monkeypatch.setattr(tokens, "CACHED_RUNS", 5)
+    odd = [None, "", "  Été!? été. ", "<|endoftext|>x Don't 12.5\u0085ß", "A" * 300 + "."]  # made up for the test
+    column = pa.array([row[1] for row in texts] + odd * 2)[1:]
+    encoded = tokens.WordEncoder(tokenizer_path()).encode(column)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [ids_of(text) for text in column.to_pylist()]
+
+
 def test_quality_measures_equal_plain_counts(docs, texts, none):
     def plain(text):
         text = text or ""
