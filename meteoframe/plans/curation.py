@@ -19,6 +19,8 @@ CURATED = (
 #: Observations of such a period share a partition, which a merge rewrites as a whole. For tables of many terabytes that
 #: take in small batches, "month" is better; it has to be the same for all batches of a table.
 PERIOD = "year"
+#: Merges deal observations to tasks in this order, so that each task writes to few partitions.
+BY_TIME = ["obs_date", "station", "obs_time"]
 
 
 def merge_readings(readings: DataFrame, folder: str, batch: str, period: str = PERIOD) -> None:
@@ -27,7 +29,7 @@ def merge_readings(readings: DataFrame, folder: str, batch: str, period: str = P
     A batch that comes again under its name replaces its earlier rows, so nothing is counted twice.
     """
     timed = readings.where("obs_time is not null").withColumn(lasting.BATCH, F.lit(batch))
-    lasting.merge_batches(timed, [batch], folder, F.trunc("obs_date", period), curate)
+    lasting.merge_batches(timed, [batch], folder, F.trunc("obs_date", period), curate, BY_TIME)
 
 
 def curated_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def load_deliveries(delivered: DataFrame, folder: str, period: str = PERIOD) ->
     parsed = lines.parse_lines(lines.distinct_lines(delivered.where(F.col("file_name").isin(names))), lines.STRICT_NUMBER_PATTERN)
     lasting.replace_partitions(lines.rejected_lines(parsed).withColumn(lasting.BATCH, F.col("file_name")), f"{folder}/quarantine", lasting.BATCH)
     readings = lines.typed_readings(parsed, "value").drop("obs_sec").withColumns({"kind": kind, lasting.BATCH: F.col("file_name")})
-    lasting.merge_batches(readings, names, folder, F.trunc("obs_date", period), last_delivered)
+    lasting.merge_batches(readings, names, folder, F.trunc("obs_date", period), last_delivered, BY_TIME)
     new.write.mode("append").parquet(f"{folder}/loaded")
 
 

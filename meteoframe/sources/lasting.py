@@ -11,13 +11,15 @@ leaves the table as if it had come once, and the order of batches doesn't matter
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART, BATCH = "part", "batch"
+#: A merge deals about so many received rows to each task, so a task's memory doesn't grow with the table.
+ROWS_PER_TASK = 1_000_000
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str, others: str = "stay") -> None:
@@ -27,14 +29,22 @@ def replace_partitions(rows: DataFrame, folder: str, column: str, others: str =
 
 
 def merge_batches(
-    rows: DataFrame, batches: list[str] | None, folder: str, part: Column, resolve: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    batches: list[str] | None,
+    folder: str,
+    part: Column,
+    resolve: Callable[[DataFrame], DataFrame],
+    ranges: Sequence[str] = ("station",),
 ) -> None:
     """Merges ``rows``, whose column ``batch`` has one of the names ``batches``, into the table at ``folder``.
 
     ``part`` computes a row's partition, and ``resolve`` the table's rows from all rows received for a partition. A batch
     that comes again replaces the rows that it had; it needs at least one row in each partition where it had some, and
     ``resolve`` has to leave a row in each partition. Without ``batches``, the whole table is rebuilt and neither is
-    needed. Large partitions are spread over files by station.
+    needed.
+
+    Each task resolves and writes the rows of one range of the columns ``ranges``. Rows equal in these stay together, so
+    ``resolve`` needs no other shuffle if all of them are among the columns that it groups by.
     """
     received = f"{folder}/received"
     keyed = rows.withColumn(PART, part)
@@ -44,8 +54,9 @@ def merge_batches(
         # Files hold the rows in order of arrival, so a merge of new rows skips most old files by their statistics.
         touched = [row[PART] for row in came.where(F.col(BATCH).isin(batches)).select(PART).distinct().collect()]
         came = came.where(F.col(PART).isin(touched))
-    merged = resolve(came.drop(PART, BATCH)).withColumn(PART, part)
-    replace_partitions(merged.repartitionByRange(PART, "station"), f"{folder}/current", PART, others="go" if batches is None else "stay")
+    # Dealt out before they are sorted for grouping: files may hold far more rows than a task can sort in memory.
+    dealt = came.drop(PART, BATCH).repartitionByRange(came.count() // ROWS_PER_TASK + 1, *ranges)
+    replace_partitions(resolve(dealt).withColumn(PART, part), f"{folder}/current", PART, others="go" if batches is None else "stay")
 
 
 def current_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -44,6 +44,28 @@ def test_curation_in_batches_with_a_stop_equals_one_merge(spark, tmp_path):
     assert_same_rows(curation.curated_table(spark, table).collect(), quality.curate(readings).collect())
 
 
+def test_merge_deals_few_rows_to_each_task(spark, tmp_path, monkeypatch):
+    # Made-up readings of one station and year, each of them twice, in one file.
+    monkeypatch.setattr(lasting, "ROWS_PER_TASK", 500, raising=False)
+    day, time = F.date_add(F.lit("2001-01-01").cast("date"), (F.col("id") % 300).cast("int")), F.format_string("%02d:00:00", F.floor(F.col("id") % 6000 / 300))
+    readings = spark.range(0, 12000, 1, 1).select(
+        F.lit("7").alias("station"), day.alias("obs_date"), time.alias("obs_time"), F.col("id").cast("double").alias("air_temp"),
+        F.lit("G").alias("quality"), F.lit("2002-01-01").cast("timestamp_ntz").alias("received_at"),
+    )
+    dealt = []
+
+    def resolve(rows):
+        for frame in (rows, quality.curate(rows)):
+            dealt.append([row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()])
+        return quality.curate(rows)
+
+    monkeypatch.setattr(curation, "curate", resolve)
+    curation.merge_readings(readings, str(tmp_path), "all")
+    assert [sum(counts) for counts in dealt] == [12000, 6000]
+    assert max(map(max, dealt)) <= 1000
+    assert_same_rows(curation.curated_table(spark, str(tmp_path)).collect(), quality.curate(readings).collect())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_observation_store_matches_duckdb(spark, scale):
     want = duck(data_dir(scale)).execute(curation.UPDATE_OBSERVATION_STORE_SQL).fetchall()
